@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, streaming checkpoints and default outputs
-    below it, so every executor can reach them.  The cluster names it; this
-    library never invents one.
+    below it, so every executor can reach them.  On a cluster the setting is
+    required.  Only a local-mode session (one machine, as in tests) without
+    the setting gets a fresh temporary folder of its own.
     """
     value = spark.sparkContext.getCheckpointDir()
     if not value:
         value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        value = tempfile.mkdtemp(prefix="aistrail-checkpoint-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     return value.rstrip("/")
 
 

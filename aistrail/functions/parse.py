@@ -69,7 +69,9 @@ def parse_report_time(col: Column) -> Column:
         F.regexp_extract(col, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)
     ]
     year, month, day, hour, minute, second = parts
-    made = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"))
+    made = F.try_make_timestamp(
+        year, month, day, hour, minute, second.cast("decimal(8,6)"), timezone=F.lit("UTC")
+    )
     return F.when(
         col.rlike(TIMESTAMP_PATTERN) & (second < 60) & (year >= 1), made
     )
