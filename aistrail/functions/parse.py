@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (Java's \s under (?U)) plus the four ASCII separator
-# controls U+001C..U+001F, which Python's str.strip() also removes.
-_WS = r"[\s\x{1C}-\x{1F}]"
-STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# Unicode white space (the White_Space property) plus the four ASCII
+# separator controls U+001C..U+001F, which Python's str.strip() also removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: sign, digits with an optional point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
@@ -28,23 +31,23 @@ TIMESTAMP_PATTERN = (
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs and CR included)."""
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def parse_double(col: Column) -> Column:
     """Decimal text (white space around it ignored, exponent allowed) as a double.
 
     Infinities are kept; null, empty or non-numeric text and NaN give null.
+    The cast does the parsing; what it accepts beyond decimal text (a
+    ``d``/``f`` type suffix, hexadecimal, NaN) is rejected with plain string
+    tests instead of a regular expression, which keeps typing cheap.
     """
     s = strip_ws(col)
-    return (
-        F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-        .when(
-            s.rlike(INFINITY_PATTERN),
-            F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-        .otherwise(F.lit(None).cast("double"))
-    )
+    value = s.try_cast("double")
+    low = F.lower(s)
+    suffixed = F.substring(low, -1, 1).isin("d", "f") & ~low.endswith("inf")
+    plain = ~suffixed & ~low.contains("x") & ~F.isnan(value)
+    return F.when(plain, value)
 
 
 def is_integer_text(col: Column) -> Column:
@@ -63,18 +66,14 @@ def parse_report_time(col: Column) -> Column:
 
     Accepts exactly ``yyyy-M-d'T'H:m:s`` or ``yyyy-M-d H:m:s``: four-digit
     year, one or two digits elsewhere, no fraction, zone or padding, and a
-    real calendar date and time (second 60 and hour 24 are rejected).
+    real calendar date and time (year 0, second 60 and hour 24 are rejected;
+    the strict parser checks the calendar).  The regular expression fixes the shape; the parser
+    checks the calendar.  An explicit +0000 offset makes the result UTC
+    whatever the session time zone.
     """
-    parts = [
-        F.regexp_extract(col, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)
-    ]
-    year, month, day, hour, minute, second = parts
-    made = F.try_make_timestamp(
-        year, month, day, hour, minute, second.cast("decimal(8,6)"), timezone=F.lit("UTC")
-    )
-    return F.when(
-        col.rlike(TIMESTAMP_PATTERN) & (second < 60) & (year >= 1), made
-    )
+    text = F.concat(F.translate(col, "T", " "), F.lit(" +0000"))
+    shaped = col.rlike(TIMESTAMP_PATTERN) & ~col.startswith("0000")
+    return F.when(shaped, F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s Z")))
 
 
 def month_folder(path: Column) -> Column:

@@ -69,25 +69,36 @@ def measure_track(x, y, t, keep, measures: Sequence[str]) -> dict:
 
 def score_tracks(
     points: DataFrame,
-    algorithm: str = "vw",
-    threshold: float = DEFAULT_THRESHOLD,
+    algorithm: str | Sequence[str] = "vw",
+    threshold: float | Sequence[float] = DEFAULT_THRESHOLD,
     measures: Sequence[str] = ("n", "kept", "sr"),
     keys: Sequence[str] = DEFAULT_TRACK_KEYS,
     order: Sequence[str] = DEFAULT_TRACK_ORDER,
 ) -> DataFrame:
-    """One row per track: its keys and the requested ``measures``.
+    """One row per track and (algorithm, threshold): its keys and the requested ``measures``.
 
     ``points`` holds keys, ts, line_no, lon and lat (plus ``vessel_type``
     when ``ship_type`` is asked for: the type of the track's first point).
-    A warping or Fréchet cost is 0 when nothing was removed.
+    A warping or Fréchet cost is 0 when nothing was removed.  With several
+    algorithms or thresholds, every combination is scored in the same pass
+    over a track (one shuffle, one Python hop) and the output gains
+    ``algorithm`` and ``threshold`` columns.
     """
-    validate(algorithm, threshold)
+    algorithms = [algorithm] if isinstance(algorithm, str) else list(algorithm)
+    thresholds = [threshold] if isinstance(threshold, (int, float)) else list(threshold)
+    for alg in algorithms:
+        for th in thresholds:
+            validate(alg, th)
     unknown = set(measures) - set(MEASURES)
     if unknown:
         raise ValueError(f"unknown measures {sorted(unknown)}")
+    combos = [(a, float(t)) for a in algorithms for t in thresholds]
+    labelled = len(combos) > 1
     keys = list(keys)
     order = list(order)
     fields = [points.schema[k] for k in keys]
+    if labelled:
+        fields += [T.StructField("algorithm", T.StringType()), T.StructField("threshold", T.DoubleType())]
     for m in measures:
         if m in ("n", "kept"):
             fields.append(T.StructField(m, T.LongType()))
@@ -101,14 +112,23 @@ def score_tracks(
     def run(table: pa.Table) -> pa.Table:
         table = sort_track(table, order)
         x, y, t = track_arrays(table)
-        keep = mask_for(algorithm, x, y, t, threshold)
-        values = measure_track(x, y, t, keep, measures)
-        if "ship_type" in measures:
-            values["ship_type"] = table.column("vessel_type")[0].as_py()
-        row = {k: pa.array([table.column(k)[0].as_py()], type=table.schema.field(k).type) for k in keys}
+        rows = []
+        for alg, th in combos:
+            keep = mask_for(alg, x, y, t, th)
+            values = measure_track(x, y, t, keep, measures)
+            if "ship_type" in measures:
+                values["ship_type"] = table.column("vessel_type")[0].as_py()
+            values["algorithm"] = alg
+            values["threshold"] = th
+            rows.append(values)
+        out = {k: pa.array([table.column(k)[0].as_py()] * len(rows), type=table.schema.field(k).type)
+               for k in keys}
+        if labelled:
+            out["algorithm"] = pa.array([r["algorithm"] for r in rows], type=pa.string())
+            out["threshold"] = pa.array([r["threshold"] for r in rows], type=pa.float64())
         for m in measures:
             typ = pa.int64() if m in ("n", "kept") else pa.string() if m == "ship_type" else pa.float64()
-            row[m] = pa.array([values[m]], type=typ)
-        return pa.table(row)
+            out[m] = pa.array([r[m] for r in rows], type=typ)
+        return pa.table(out)
 
     return points.groupBy(*keys).applyInArrow(run, schema)

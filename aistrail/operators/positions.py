@@ -96,6 +96,7 @@ def clean_coordinates(
 def finite_coordinates(df: DataFrame, lon_col: str = "lon", lat_col: str = "lat") -> DataFrame:
     """Keep rows whose longitude and latitude are finite numbers."""
     def finite(c: str) -> Column:
-        return F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.abs(F.col(c)) < float("inf"))
+        # NaN sorts above infinity in Spark, so one comparison excludes null, NaN and both infinities
+        return F.abs(F.col(c)) <= F.lit(1.7976931348623157e308)
 
     return df.where(finite(lon_col) & finite(lat_col))

@@ -107,56 +107,3 @@ def simplify(
 def apply_mask(flagged: DataFrame, flag: str = "keep") -> DataFrame:
     """Keep flagged rows with all their columns, dropping the flag."""
     return flagged.where(F.col(flag)).drop(flag)
-
-
-def kept_counts(
-    points: DataFrame,
-    algorithm: str,
-    thresholds: Sequence[float],
-    keys: Sequence[str] = DEFAULT_TRACK_KEYS,
-    order: Sequence[str] = DEFAULT_TRACK_ORDER,
-) -> DataFrame:
-    """Per track and threshold: points and kept points, one pass per track.
-
-    Returns ``keys..., threshold, n, kept``.
-    """
-    for th in thresholds:
-        validate(algorithm, th)
-    ths = [float(v) for v in thresholds]
-    key_fields = [points.schema[k] for k in keys]
-    if algorithm == "tdtr":
-        d = with_neighbours(points, keys, order).select(*keys, sync_distance_col().alias("d"))
-        per_track = d.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.count_if(F.coalesce(F.col("d") >= F.lit(th), F.lit(True))).alias(f"k{i}")
-              for i, th in enumerate(ths)],
-        )
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(th).alias("threshold"), F.col(f"k{i}").alias("kept"))
-            for i, th in enumerate(ths)
-        ])).alias("s")
-        return per_track.select(*keys, "n", stacked).select(
-            *keys, "s.threshold", "n", "s.kept"
-        )
-
-    schema = T.StructType([
-        *key_fields,
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("kept", T.LongType()),
-    ])
-    order = list(order)
-    keys = list(keys)
-
-    def run(table: pa.Table) -> pa.Table:
-        table = sort_track(table, order)
-        x, y, t = track_arrays(table)
-        kept = [int(mask_for(algorithm, x, y, t, th).sum()) for th in ths]
-        cols = {k: pa.array([table.column(k)[0].as_py()] * len(ths), type=table.schema.field(k).type)
-                for k in keys}
-        cols["threshold"] = pa.array(ths, type=pa.float64())
-        cols["n"] = pa.array([table.num_rows] * len(ths), type=pa.int64())
-        cols["kept"] = pa.array(kept, type=pa.int64())
-        return pa.table(cols)
-
-    return _grouped(points.select(*keys, *[c for c in points.columns if c not in keys]), keys, run, schema)

@@ -14,7 +14,7 @@ from aistrail.operators import tracks as trk
 from aistrail.operators.bbox import filter_bbox
 from aistrail.operators.dedupe import dedupe_rows
 from aistrail.operators.metrics import score_tracks
-from aistrail.operators.simplify import ALGORITHMS, kept_counts, simplify, simplify_flags
+from aistrail.operators.simplify import ALGORITHMS, simplify, simplify_flags
 from aistrail.plans import duckdb_text as q
 from aistrail.plans.positions import EAST_COAST, raw_reports, typed_reports
 from aistrail.schema import RAW_REPORT_FIELDS
@@ -155,32 +155,22 @@ def evaluate_tracks(spark: SparkSession, tables_dir: str, algorithm: str = "vw",
 
 
 def compare_algorithms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per track and algorithm: points kept, removal rate, length loss and Fréchet distance."""
-    pts = track_points(spark, tables_dir)
-    frames = [
-        score_tracks(pts, alg, DEFAULT_THRESHOLD, measures=("n", "kept", "sr", "llr", "frechet"))
-        .select("source_file", "mmsi", F.lit(alg).alias("algorithm"), "n", "kept", "sr", "llr", "frechet")
-        for alg in ALGORITHMS
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Per track and algorithm: points kept, removal rate, length loss and Fréchet distance.
+
+    All three algorithms run in one pass over each track.
+    """
+    scored = score_tracks(track_points(spark, tables_dir), ALGORITHMS, DEFAULT_THRESHOLD,
+                          measures=("n", "kept", "sr", "llr", "frechet"))
+    return scored.select("source_file", "mmsi", "algorithm", "n", "kept", "sr", "llr", "frechet")
 
 
 SWEEP_THRESHOLDS = (1e-6, 1e-5, 1e-4, 1e-3)
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Removal rate of each algorithm at thresholds 1e-6 to 1e-3."""
-    pts = track_points(spark, tables_dir)
-    frames = [
-        kept_counts(pts, alg, SWEEP_THRESHOLDS).withColumn("algorithm", F.lit(alg))
-        for alg in ALGORITHMS
-    ]
-    per_track = frames[0]
-    for f in frames[1:]:
-        per_track = per_track.unionByName(f)
+    """Removal rate of each algorithm at thresholds 1e-6 to 1e-3 (one pass per track)."""
+    per_track = score_tracks(track_points(spark, tables_dir), ALGORITHMS, SWEEP_THRESHOLDS,
+                             measures=("n", "kept"))
     return per_track.groupBy("algorithm", "threshold").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.sum("n").cast("long").alias("points"),
