@@ -74,8 +74,10 @@ def replace_month(
             if column_types:
                 empty = empty.option("createTableColumnTypes", column_types)
             empty.jdbc(url, table, properties=props)
+        q = conn.getMetaData().getIdentifierQuoteString().strip()  # Spark's writer quotes column names
         conn.setAutoCommit(False)
-        _execute(conn, f"DELETE FROM {table} WHERE source = ? AND year_month = ?", (source, year_month))
+        _execute(conn, f"DELETE FROM {table} WHERE {q}source{q} = ? AND {q}year_month{q} = ?",
+                 (source, year_month))
         _execute(conn, f"INSERT INTO {table} SELECT * FROM {staging}")
         conn.commit()
     except Exception:

@@ -31,8 +31,12 @@ BLOB_SCHEMA = T.StructType([
 
 def position_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """Raw position rows of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW_POSITION_SCHEMA).option("pathGlobFilter", glob)
+    """Raw position rows of Parquet files arriving in ``folder`` or its subfolders."""
+    reader = (
+        spark.readStream.schema(RAW_POSITION_SCHEMA)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -69,7 +73,10 @@ def archive_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     if binary_files:
         return reader.format("binaryFile").option("pathGlobFilter", glob).option(
             "recursiveFileLookup", "true").load(folder)
-    return reader.schema(BLOB_SCHEMA).option("pathGlobFilter", glob).parquet(folder)
+    return (
+        reader.schema(BLOB_SCHEMA).option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true").parquet(folder)
+    )
 
 
 def ingest_archives(stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True):
