@@ -37,25 +37,67 @@ def track_points(
     return finite_coordinates(typed).select(*cols)
 
 
+# Tracks are cut into time slices of this many seconds for the neighbour
+# windows.  A vessel cannot report much more often than every few seconds,
+# so a day of one track stays small however many rows the track has in all.
+DEFAULT_SLICE_SECONDS = 86_400
+
+
+def _slice_col(slice_seconds: int) -> Column:
+    return F.floor(F.unix_seconds(F.col("ts")) / F.lit(slice_seconds))
+
+
 def with_neighbours(
     points: DataFrame,
     keys: Sequence[str] = DEFAULT_TRACK_KEYS,
     order: Sequence[str] = DEFAULT_TRACK_ORDER,
     cols: Sequence[str] = ("lon", "lat", "t"),
+    slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>``: the same track's previous and next point.
 
-    ``t`` (epoch seconds) is derived from ``ts`` when asked for.  One hash
-    exchange on the track keys and one sort; lag and lead run in codegen.
+    ``t`` (epoch seconds) is derived from ``ts`` when asked for.  With
+    ``slice_seconds`` (the default), the window runs per track and time
+    slice, so one busy vessel is spread over many tasks instead of one;
+    the first and last point of each slice then take their missing
+    neighbour from a second window over just those edge rows (two per
+    slice), which is far smaller than the track.  ``order`` must start with
+    ``ts``.  Without ``slice_seconds`` it is one window per whole track.
     """
     df = points
     if "t" in cols and "t" not in df.columns:
         df = df.withColumn("t", F.unix_seconds(F.col("ts")))
-    w = track_window(keys, order)
-    return df.select(
-        "*",
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in cols],
+    if not slice_seconds:
+        w = track_window(keys, order)
+        return df.select(
+            "*",
+            *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
+            *[F.lead(c).over(w).alias(f"next_{c}") for c in cols],
+        )
+    if list(order)[0] != "ts":
+        raise ValueError("time slices need an order that starts with ts")
+    base_cols = df.columns
+    sliced = df.withColumn("_slice", _slice_col(slice_seconds))
+    part = [*keys, "_slice"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    values = F.struct(*[F.col(c) for c in cols])
+    inner = sliced.select("*", F.lag(values).over(w).alias("_p"), F.lead(values).over(w).alias("_n"))
+    # Rows inside a slice already know both neighbours.  Only each slice's
+    # first and last rows need the neighbouring slice: lined up per track in
+    # point order, a first row's predecessor is the previous slice's last row
+    # and a last row's successor the next slice's first row.
+    edge = F.col("_p").isNull() | F.col("_n").isNull()
+    across = Window.partitionBy(*keys).orderBy(*order)
+    edges = inner.where(edge).select(
+        *base_cols,
+        F.coalesce(F.col("_p"), F.lag(values).over(across)).alias("_p"),
+        F.coalesce(F.col("_n"), F.lead(values).over(across)).alias("_n"),
+    )
+    middle = inner.where(~edge).select(*base_cols, "_p", "_n")
+    return middle.unionByName(edges).select(
+        *[F.col(c) for c in base_cols],
+        *[F.col("_p").getField(c).alias(f"prev_{c}") for c in cols],
+        *[F.col("_n").getField(c).alias(f"next_{c}") for c in cols],
     )
 
 
@@ -96,18 +138,42 @@ def build_tracks(
     typed: DataFrame,
     keys: Sequence[str] = DEFAULT_TRACK_KEYS,
     order: Sequence[str] = DEFAULT_TRACK_ORDER,
+    slice_seconds: int | None = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Number each report's position in its track: ``point_index`` and ``n_points``.
 
-    All typed rows take part, null coordinates included.
+    All typed rows take part, null coordinates included.  With time slices
+    a row's index is its rank in its slice plus the sizes of the track's
+    earlier slices, taken from a per-slice count.
     """
-    w = track_window(keys, order)
-    whole = Window.partitionBy(*keys)
-    return typed.select(
+    out_cols = [c for c in ("line_no", "ts", "lon", "lat") if c not in keys]
+    if not slice_seconds:
+        w = track_window(keys, order)
+        whole = Window.partitionBy(*keys)
+        return typed.select(
+            *keys,
+            (F.row_number().over(w) - 1).cast("long").alias("point_index"),
+            F.count(F.lit(1)).over(whole).alias("n_points"),
+            *out_cols,
+        )
+    part = [*keys, "_slice"]
+    sliced = typed.select(*keys, *[c for c in order if c not in keys], *[c for c in out_cols if c not in order],
+                          _slice_col(slice_seconds).alias("_slice"))
+    w = Window.partitionBy(*part).orderBy(*order)
+    ranked = sliced.select("*", (F.row_number().over(w) - 1).alias("_rank"),
+                           F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    sizes = ranked.where("_last").select(*part, (F.col("_rank") + 1).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *part,
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("n_points"),
+    )
+    return ranked.join(offsets, part).select(
         *keys,
-        (F.row_number().over(w) - 1).cast("long").alias("point_index"),
-        F.count(F.lit(1)).over(whole).alias("n_points"),
-        *[c for c in ("line_no", "ts", "lon", "lat") if c not in keys],
+        (F.col("_offset") + F.col("_rank")).cast("long").alias("point_index"),
+        F.col("n_points").cast("long").alias("n_points"),
+        *out_cols,
     )
 
 
