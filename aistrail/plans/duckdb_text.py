@@ -78,3 +78,32 @@ SYNC_DISTANCE = (
     "(lon - (plon + (nlon - plon) * ((t - pt) / (nt - pt)))) * (lon - (plon + (nlon - plon) * ((t - pt) / (nt - pt)))) + "
     "(lat - (plat + (nlat - plat) * ((t - pt) / (nt - pt)))) * (lat - (plat + (nlat - plat) * ((t - pt) / (nt - pt))))) END"
 )
+
+
+_D = r"\p{Nd}"
+# (scheme, pattern) in the order they are tried; year is group 1, month group 2.
+SCHEME_PATTERNS = [
+    ("zst", rf"^{_D}{{4}}_ais_({_D}{{4}})-({_D}{{2}})-{_D}{{2}}\.csv\.zst$"),
+    ("daily", rf"^{_D}{{4}}_AIS_({_D}{{4}})_({_D}{{2}})_{_D}{{2}}\.zip$"),
+    ("gdb", rf"^{_D}{{4}}_Zone{_D}+_({_D}{{4}})_({_D}{{2}})\.gdb\.zip$"),
+    ("zone", rf"^{_D}{{4}}_Zone{_D}+_({_D}{{4}})_({_D}{{2}})\.zip$"),
+]
+
+
+def scheme_case(name: str, what: str) -> str:
+    """CASE over the schemes giving 'scheme', 'year' or 'month' of the first match."""
+    parts = []
+    for scheme, pattern in SCHEME_PATTERNS:
+        value = {
+            "scheme": f"'{scheme}'",
+            "year": f"regexp_extract({name}, '{pattern}', 1)",
+            "month": f"regexp_extract({name}, '{pattern}', 2)",
+        }[what]
+        parts.append(f"WHEN regexp_matches({name}, '{pattern}') THEN {value}")
+    return "(CASE " + " ".join(parts) + " END)"
+
+
+CLASSIFIED_CTE = (
+    "classified AS (SELECT path, name, size, " + scheme_case("name", "scheme") + " AS scheme, "
+    + scheme_case("name", "year") + " AS year, " + scheme_case("name", "month") + " AS month FROM archive_files)"
+)
