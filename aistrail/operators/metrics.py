@@ -9,7 +9,7 @@ expressions in ``aistrail.operators.tracks``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from aistrail.operators import kernels
 from aistrail.operators.simplify import (
     DEFAULT_THRESHOLD,
+    gather_track,
+    key_columns,
     mask_for,
-    sort_track,
     track_arrays,
     validate,
 )
@@ -109,8 +110,10 @@ def score_tracks(
     schema = T.StructType(fields)
     measures = list(measures)
 
-    def run(table: pa.Table) -> pa.Table:
-        table = sort_track(table, order)
+    needed = list(dict.fromkeys([*order, "ts", "lon", "lat", *(["vessel_type"] if "ship_type" in measures else [])]))
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = gather_track(batches, needed, order)
         x, y, t = track_arrays(table)
         rows = []
         for alg, th in combos:
@@ -121,14 +124,13 @@ def score_tracks(
             values["algorithm"] = alg
             values["threshold"] = th
             rows.append(values)
-        out = {k: pa.array([table.column(k)[0].as_py()] * len(rows), type=table.schema.field(k).type)
-               for k in keys}
+        out = key_columns(key, keys, len(rows))
         if labelled:
             out["algorithm"] = pa.array([r["algorithm"] for r in rows], type=pa.string())
             out["threshold"] = pa.array([r["threshold"] for r in rows], type=pa.float64())
         for m in measures:
             typ = pa.int64() if m in ("n", "kept") else pa.string() if m == "ship_type" else pa.float64()
             out[m] = pa.array([r[m] for r in rows], type=typ)
-        return pa.table(out)
+        yield pa.RecordBatch.from_pydict(out)
 
-    return points.groupBy(*keys).applyInArrow(run, schema)
+    return points.select(*keys, *needed).groupBy(*keys).applyInArrow(run, schema)

@@ -11,7 +11,7 @@ Only keys, order columns and coordinates cross into Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,23 +44,36 @@ def mask_for(algorithm: str, x: np.ndarray, y: np.ndarray, t: np.ndarray, thresh
     return kernels.time_synchronised(x, y, t, threshold)
 
 
+_OUT_ROWS = 65_536
+
+
 def sort_track(table: pa.Table, order: Sequence[str]) -> pa.Table:
     """Sort one group's rows into track order (the group arrives unordered)."""
     return table.sort_by([(c, "ascending") for c in order])
 
 
+def gather_track(batches: Iterator[pa.RecordBatch], columns: Sequence[str], order: Sequence[str]) -> pa.Table:
+    """One track's ``columns`` in track order, from the batches of its group.
+
+    Only the named (narrow) columns are kept from each batch as it arrives,
+    so the track key strings are never held for every point.
+    """
+    parts = [b.select(list(columns)) for b in batches]
+    return sort_track(pa.Table.from_batches(parts), order)
+
+
 def track_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Coordinates and epoch seconds of a sorted track."""
-    x = table.column("lon").to_numpy(zero_copy_only=False).astype(float)
-    y = table.column("lat").to_numpy(zero_copy_only=False).astype(float)
-    ts = table.column("ts").cast(pa.int64()).to_numpy(zero_copy_only=False)
+    x = table.column("lon").to_numpy().astype(float)
+    y = table.column("lat").to_numpy().astype(float)
+    ts = table.column("ts").cast(pa.int64()).to_numpy()
     t = (ts // 1_000_000).astype(float)
     return x, y, t
 
 
-def _grouped(points: DataFrame, keys: Sequence[str], fn: Callable[[pa.Table], pa.Table],
-             schema: T.StructType) -> DataFrame:
-    return points.groupBy(*keys).applyInArrow(fn, schema)
+def key_columns(key: tuple, keys: Sequence[str], n: int) -> dict[str, pa.Array]:
+    """The group's key values repeated ``n`` times."""
+    return {k: pa.repeat(key[i], n) for i, k in enumerate(keys)}
 
 
 def simplify_flags(
@@ -81,16 +94,26 @@ def simplify_flags(
         keep = F.coalesce(sync_distance_col() >= F.lit(threshold), F.lit(True))
         return d.select(*points.columns, keep.alias("keep"))
 
-    schema = T.StructType([*points.schema.fields, T.StructField("keep", T.BooleanType(), False)])
+    keys = list(keys)
     order = list(order)
-
-    def run(table: pa.Table) -> pa.Table:
-        table = sort_track(table, order)
+    value_cols = [c for c in points.columns if c not in keys]
+    schema = T.StructType([
+        *[points.schema[c] for c in keys], *[points.schema[c] for c in value_cols],
+        T.StructField("keep", T.BooleanType(), False),
+    ])
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = gather_track(batches, value_cols, order)
         x, y, t = track_arrays(table)
-        mask = mask_for(algorithm, x, y, t, threshold)
-        return table.append_column("keep", pa.array(mask, type=pa.bool_()))
-
-    return _grouped(points, keys, run, schema)
+        table = table.append_column("keep", pa.array(mask_for(algorithm, x, y, t, threshold), type=pa.bool_()))
+        for start in range(0, table.num_rows, _OUT_ROWS):
+            chunk = table.slice(start, _OUT_ROWS)
+            cols = key_columns(key, keys, chunk.num_rows)
+            cols.update({c: chunk.column(c).combine_chunks() for c in chunk.column_names})
+            yield pa.RecordBatch.from_pydict(cols, schema=pa.schema(
+                [pa.field(f.name, cols[f.name].type) for f in schema.fields]))
+
+    return points.select(*keys, *value_cols).groupBy(*keys).applyInArrow(run, schema)
 
 
 def simplify(

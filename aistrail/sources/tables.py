@@ -5,10 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    A large input already has at least one split per core and is returned
+    untouched (no shuffle).  A small one, e.g. a single file with a single
+    row group, would otherwise be typed by one task while the rest idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``.
 
-    Nothing else is touched: Catalyst prunes columns and pushes filters of the
-    caller's plan into this scan.
+    Catalyst prunes columns and pushes filters of the caller's plan into this
+    scan.  With ``spread`` a scan with fewer splits than cores is spread out
+    (see ``spread_input``); worth it where per-row work is heavy and the
+    caller's filters are cheap (archive decoding, CSV text), not where the
+    optimizer would push an expensive typing filter below the spread.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_input(df) if spread else df
