@@ -17,12 +17,6 @@ WHITE_SPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A decimal number: sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-# Spelled-out infinities, any case.
-INFINITY_PATTERN = r"^[+-]?(?i:inf|infinity)$"
-# An optional sign followed by decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Report time with a T or a space between date and time, second precision.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[T ]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
@@ -34,31 +28,41 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITE_SPACE))
 
 
+# Letters other than the exponent's e: text with one of these is a number only
+# when it spells an infinity (the cast also accepts d/f suffixes and
+# hexadecimal, which are not decimal text).
+_LETTERS = r"[A-DF-Za-df-z]"
+# Unicode white space plus U+001C..U+001F as a Java regex class.
+_WS_CLASS = r"[\s\x{1C}-\x{1F}]"
+_INTEGER_TEXT = rf"(?U)^{_WS_CLASS}*([+-]?[0-9]+){_WS_CLASS}*$"
+
+
+def _checked_double(text: Column) -> Column:
+    value = text.try_cast("double")
+    plain = ~text.rlike(_LETTERS) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(plain & ~F.isnan(value), value)
+
+
 def parse_double(col: Column) -> Column:
     """Decimal text (white space around it ignored, exponent allowed) as a double.
 
     Infinities are kept; null, empty or non-numeric text and NaN give null.
-    The cast does the parsing; what it accepts beyond decimal text (a
-    ``d``/``f`` type suffix, hexadecimal, NaN) is rejected with plain string
-    tests instead of a regular expression, which keeps typing cheap.
+    The cast does the parsing and already ignores ASCII white space; only
+    text it rejects is stripped of other Unicode white space and tried again,
+    so the common case costs one cast and one short pattern test.
     """
-    s = strip_ws(col)
-    value = s.try_cast("double")
-    low = F.lower(s)
-    suffixed = F.substring(low, -1, 1).isin("d", "f") & ~low.endswith("inf")
-    plain = ~suffixed & ~low.contains("x") & ~F.isnan(value)
-    return F.when(plain, value)
+    return F.coalesce(_checked_double(col), _checked_double(strip_ws(col)))
 
 
 def is_integer_text(col: Column) -> Column:
     """True when the trimmed text is an optional sign and decimal digits; null-safe."""
-    return F.coalesce(strip_ws(col).rlike(INTEGER_PATTERN), F.lit(False))
+    return F.coalesce(col.rlike(_INTEGER_TEXT), F.lit(False))
 
 
 def parse_mmsi(col: Column) -> Column:
     """Vessel id text as a long; leading zeros ignored, anything else null."""
-    s = strip_ws(col)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("long"))
+    digits = F.regexp_extract(col, _INTEGER_TEXT, 1)
+    return F.when(digits != "", digits.try_cast("long"))
 
 
 def parse_report_time(col: Column) -> Column:
@@ -67,9 +71,9 @@ def parse_report_time(col: Column) -> Column:
     Accepts exactly ``yyyy-M-d'T'H:m:s`` or ``yyyy-M-d H:m:s``: four-digit
     year, one or two digits elsewhere, no fraction, zone or padding, and a
     real calendar date and time (year 0, second 60 and hour 24 are rejected;
-    the strict parser checks the calendar).  The regular expression fixes the shape; the parser
-    checks the calendar.  An explicit +0000 offset makes the result UTC
-    whatever the session time zone.
+    the strict parser checks the calendar).  The regular expression fixes
+    the shape; an explicit +0000 offset makes the result UTC whatever the
+    session time zone.
     """
     text = F.concat(F.translate(col, "T", " "), F.lit(" +0000"))
     shaped = col.rlike(TIMESTAMP_PATTERN) & ~col.startswith("0000")
