@@ -19,7 +19,7 @@ EAST_COAST = BBox(min_lon=-77.36, min_lat=36.02, max_lon=-57.62, max_lat=48.64)
 
 
 def raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "position_reports")
+    return read_table(spark, tables_dir, "position_reports", spread=True)
 
 
 def typed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,9 +23,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
     Catalyst prunes columns and pushes filters of the caller's plan into this
     scan.  With ``spread`` a scan with fewer splits than cores is spread out
-    (see ``spread_input``); worth it where per-row work is heavy and the
-    caller's filters are cheap (archive decoding, CSV text), not where the
-    optimizer would push an expensive typing filter below the spread.
+    (see ``spread_input``): worth it wherever per-row work (typing, decoding)
+    outweighs one exchange of the raw columns.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread_input(df) if spread else df
