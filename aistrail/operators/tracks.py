@@ -218,3 +218,21 @@ def track_month_summary(typed: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.coalesce(F.sum(step_length_col()), F.lit(0.0)).alias("length"),
     )
+
+
+def track_gaps(points: DataFrame, min_gap_seconds: int, keys: Sequence[str] = DEFAULT_TRACK_KEYS,
+               order: Sequence[str] = DEFAULT_TRACK_ORDER) -> DataFrame:
+    """Silences in each track: consecutive reports further apart in time than ``min_gap_seconds``.
+
+    One row per gap: the line that ends it, when it started and ended, its
+    length in seconds and the planar distance covered across it.
+    """
+    nb = with_neighbours(points, keys, order, cols=("lon", "lat", "t"))
+    gap = F.col("t") - F.col("prev_t")
+    return nb.where(gap > min_gap_seconds).select(
+        *keys, "line_no",
+        F.timestamp_seconds(F.col("prev_t")).alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+        gap.cast("long").alias("gap_seconds"),
+        step_length_col().alias("distance"),
+    )

@@ -215,6 +215,53 @@ TRACKS_BY_MONTH_SQL = (
 )
 
 
+GAP_SECONDS = 6 * 3600
+
+
+def track_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Silences longer than six hours inside each track, with the distance covered across them."""
+    return trk.track_gaps(track_points(spark, tables_dir), min_gap_seconds)
+
+
+TRACK_GAPS_SQL = (
+    "WITH " + q.NEIGHBOURS_CTE + " SELECT source_file, mmsi, line_no, to_timestamp(pt) AS gap_start, ts AS gap_end, "
+    "CAST(t - pt AS BIGINT) AS gap_seconds, "
+    "sqrt((lon - plon) * (lon - plon) + (lat - plat) * (lat - plat)) AS distance FROM nb WHERE t - pt > 21600"
+)
+
+
+def vessel_month_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vessel and month folder, across all feeds: reports, files, time span and bounding box.
+
+    Reports with unusable coordinates count, but do not widen the box.
+    """
+    from aistrail.functions.parse import month_folder
+
+    typed = typed_reports(spark, tables_dir)
+    finite = F.abs(F.col("lon")) <= F.lit(1.7976931348623157e308)
+    finite_lat = F.abs(F.col("lat")) <= F.lit(1.7976931348623157e308)
+    ok = finite & finite_lat
+    return typed.groupBy(month_folder(F.col("source_file")).alias("year_month"), "mmsi").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("source_file").alias("files"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min(F.when(ok, F.col("lon"))).alias("min_lon"),
+        F.max(F.when(ok, F.col("lon"))).alias("max_lon"),
+        F.min(F.when(ok, F.col("lat"))).alias("min_lat"),
+        F.max(F.when(ok, F.col("lat"))).alias("max_lat"),
+    )
+
+
+VESSEL_MONTH_ACTIVITY_SQL = (
+    "WITH " + q.TYPED_CTE + " SELECT regexp_extract(source_file, '([0-9]{6})/[^/]*$', 1) AS year_month, mmsi, "
+    "count(*) AS reports, count(DISTINCT source_file) AS files, min(ts) AS first_ts, max(ts) AS last_ts, "
+    "min(lon) FILTER (WHERE " + q.FINITE + ") AS min_lon, max(lon) FILTER (WHERE " + q.FINITE + ") AS max_lon, "
+    "min(lat) FILTER (WHERE " + q.FINITE + ") AS min_lat, max(lat) FILTER (WHERE " + q.FINITE + ") AS max_lat "
+    "FROM typed GROUP BY ALL"
+)
+
+
 def bbox_dedup_simplify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box, remove repeated reports per file, simplify (VW 1e-6) and score each track."""
     raw = raw_reports(spark, tables_dir)
