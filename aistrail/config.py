@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches sent to Python workers are bounded by bytes as well as
+    # rows, so a batch of large archives never exceeds a worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(256 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aistrail.operators import positions as pos
 from aistrail.operators.bbox import BBox, filter_bbox

@@ -3,7 +3,6 @@
 import os
 from html.parser import HTMLParser
 
-from pyspark.sql import functions as F
 
 from aistrail.operators import catalog as cat
 from aistrail.sources.html import extract_links
