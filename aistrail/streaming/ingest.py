@@ -85,8 +85,9 @@ def ingest_archives(stream: DataFrame, output_dir: str, checkpoint_dir: str, ava
     Only archives in six-digit month folders are taken.  The report doubles
     as the ledger of what was taken in: an archive whose (path,
     modification_time) is already recorded is skipped, so a corrupt archive
-    is not retried unless it changes.  Each micro-batch writes into folders
-    named after its batch id, so a replayed batch overwrites its own output.
+    is not retried unless it changes.  Each micro-batch decodes its archives
+    once into a staging folder and writes into folders named after its batch
+    id, so a replayed batch overwrites its own output.
     """
     out = output_dir.rstrip("/")
     lines_root, report_root = f"{out}/lines", f"{out}/report"
@@ -106,14 +107,17 @@ def ingest_archives(stream: DataFrame, output_dir: str, checkpoint_dir: str, ava
             blobs = blobs.join(seen, ["path", "modification_time"], "left_anti")
         except Exception:  # no report yet: nothing taken in so far
             pass
-        usable = blobs.where(~F.col("path").endswith(".gdb.zip"))
-        lines = arc.archive_lines(usable.select("path", "content"))
-        lines.where(F.col("error").isNull()).select(
+        # decode each archive once; lines first, then the report, so an
+        # archive is recorded as taken in only after its lines are written
+        staged = f"{out}/staging/batch={batch_id}"
+        arc.archive_records(blobs.select("path", "content")).write.mode("overwrite").parquet(staged)
+        records = spark.read.parquet(staged)
+        records.where(F.col("line_no").isNotNull()).select(
             parent_folder(F.col("path")).alias("year_month"), "path", "member", "line_no", "line"
         ).write.mode("overwrite").parquet(f"{lines_root}/batch={batch_id}")
-        status = arc.archive_status(blobs.select("path", "content")).join(
-            blobs.select("path", "modification_time"), "path"
-        )
+        status = records.where(F.col("status").isNotNull()).select(
+            "path", "kind", "status", "members", "error"
+        ).join(blobs.select("path", "modification_time"), "path")
         status.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint_dir)

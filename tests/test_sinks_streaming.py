@@ -96,3 +96,36 @@ def test_incremental_ingest_survives_restarts(spark, tmp_path):
     third = run()
     assert third.count() == 5
     assert third.groupBy("source_file", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_archive_ingest_takes_each_archive_once(spark, tmp_path):
+    import datetime as dt
+    import io
+    import zipfile
+
+    def zipped(text):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr("a.csv", text)
+        return buf.getvalue()
+
+    when = dt.datetime(2024, 1, 1)
+    schema = "path string, modification_time timestamp, length long, content binary"
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = [("/o/202401/a.zip", when, 1, zipped("h\n1\n2\n")), ("/o/202401/bad.zip", when, 3, b"PK\x03")]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/1")
+
+    def run():
+        ingest.ingest_archives(ingest.archive_stream(spark, landing), out, ckpt).awaitTermination()
+        return spark.read.parquet(f"{out}/lines"), spark.read.parquet(f"{out}/report")
+
+    lines, report = run()
+    assert lines.count() == 3
+    assert report.where("status = 'failed'").count() == 1
+    lines, report = run()
+    assert lines.count() == 3 and report.count() == 2
+    second = [("/o/202402/c.zip", when, 1, zipped("h\n9\n")), ("/o/misc/d.zip", when, 1, zipped("h\n"))]
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{landing}/2")
+    lines, report = run()
+    assert lines.count() == 5
+    assert sorted(r.path for r in report.collect()) == ["/o/202401/a.zip", "/o/202401/bad.zip", "/o/202402/c.zip"]
