@@ -82,13 +82,29 @@ def simplify_flags(
     threshold: float = DEFAULT_THRESHOLD,
     keys: Sequence[str] = DEFAULT_TRACK_KEYS,
     order: Sequence[str] = DEFAULT_TRACK_ORDER,
+    span_rows: int | None = None,
 ) -> DataFrame:
     """Every track point with ``keep``: whether the algorithm keeps it.
 
     End points and tracks under three points always survive.  ``points`` is
     the narrow output of ``track_points`` (keys, ts, line_no, lon, lat).
+    With ``span_rows`` (Douglas-Peucker only), tracks longer than that are
+    split across the cluster first (``douglas_peucker_split``); one count
+    per track decides which, and only the long tracks' keys (at most
+    rows / ``span_rows`` of them) are broadcast.
     """
     validate(algorithm, threshold)
+    if algorithm == "rdp" and span_rows:
+        from aistrail.operators.joins import join_small
+
+        counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        long_keys = counts.where(F.col("_n") > span_rows).select(*keys)
+        if long_keys.limit(1).count():
+            short = join_small(points, long_keys, list(keys), "left_anti")
+            long = join_small(points, long_keys, list(keys), "left_semi")
+            return simplify_flags(short, algorithm, threshold, keys, order).unionByName(
+                douglas_peucker_split(long, threshold, keys, order, span_rows)
+            )
     if algorithm == "tdtr":
         d = with_neighbours(points, keys, order)
         keep = F.coalesce(sync_distance_col() >= F.lit(threshold), F.lit(True))
@@ -122,11 +138,138 @@ def simplify(
     threshold: float = DEFAULT_THRESHOLD,
     keys: Sequence[str] = DEFAULT_TRACK_KEYS,
     order: Sequence[str] = DEFAULT_TRACK_ORDER,
+    span_rows: int | None = None,
 ) -> DataFrame:
     """The kept points of each track (``simplify_flags`` then ``apply_mask``)."""
-    return apply_mask(simplify_flags(points, algorithm, threshold, keys, order))
+    return apply_mask(simplify_flags(points, algorithm, threshold, keys, order, span_rows))
 
 
 def apply_mask(flagged: DataFrame, flag: str = "keep") -> DataFrame:
     """Keep flagged rows with all their columns, dropping the flag."""
     return flagged.where(F.col(flag)).drop(flag)
+
+
+# Tracks with more points than this are split top-down across the cluster
+# before the per-span kernel runs (Douglas-Peucker only).
+DEFAULT_SPAN_ROWS = 1_000_000
+DEFAULT_SPLIT_ROUNDS = 24
+
+
+def _span_distance(ax, ay, x, y, bx, by):
+    from aistrail.functions.geometry import line_distance
+
+    return line_distance(ax, ay, x, y, bx, by)
+
+
+def _bucketed(spans: DataFrame, width: int, last: str = "b") -> DataFrame:
+    """Spans repeated once per index bucket ``idx div width`` they cover (from a to ``last``)."""
+    return spans.withColumn(
+        "_bucket", F.explode(F.sequence(F.floor(F.col("a") / width), F.floor(F.col(last) / width)))
+    )
+
+
+def douglas_peucker_split(
+    points: DataFrame,
+    epsilon: float,
+    keys: Sequence[str] = DEFAULT_TRACK_KEYS,
+    order: Sequence[str] = DEFAULT_TRACK_ORDER,
+    span_rows: int = DEFAULT_SPAN_ROWS,
+    max_rounds: int = DEFAULT_SPLIT_ROUNDS,
+) -> DataFrame:
+    """Douglas-Peucker keep flags for tracks of any length, never holding a long track in one task.
+
+    Douglas-Peucker is top-down: a span's split point depends only on the
+    span.  While a span has more than ``span_rows`` interior points, its
+    farthest point is found as a grouped ``max_by`` over the points in it
+    (points reach their span through an equi-join on index buckets), and the
+    span is split there or, when nothing is farther than ``epsilon``, closed
+    with all interior points dropped.  Spans that fit (and any still too
+    large after ``max_rounds``) go to the numpy kernel, one span per group.
+    The result equals the whole-track kernel: same distances, same
+    earliest-wins tie rule.
+    """
+    from aistrail.operators.tracks import with_point_index
+
+    validate("rdp", epsilon)
+    spark = points.sparkSession
+    keys = list(keys)
+    value_cols = [c for c in points.columns if c not in keys]
+    numbered = with_point_index(points, keys, order).withColumnRenamed("point_index", "idx")
+    numbered = numbered.withColumn("_bucket", F.floor(F.col("idx") / span_rows)).checkpoint(eager=True)
+    pt = F.struct("idx", "lon", "lat")
+    first = numbered.where(F.col("idx") == 0).select(*keys, pt.alias("_a"))
+    last = numbered.where(F.col("idx") == F.col("n_points") - 1).select(*keys, pt.alias("_b"))
+    spans = first.join(last, keys).select(
+        *keys, F.col("_a.idx").alias("a"), F.col("_b.idx").alias("b"),
+        F.col("_a.lon").alias("ax"), F.col("_a.lat").alias("ay"),
+        F.col("_b.lon").alias("bx"), F.col("_b.lat").alias("by"),
+    ).where(F.col("b") > F.col("a"))
+    span_cols = [*keys, "a", "b", "ax", "ay", "bx", "by"]
+    span_schema = spans.select(*span_cols).schema
+    closed = []   # spans whose interior points are all dropped
+    to_kernel = []
+    for _ in range(max_rounds):
+        spans = spans.checkpoint(eager=True)
+        large = spans.where(F.col("b") - F.col("a") - 1 > span_rows)
+        to_kernel.append(spans.where(F.col("b") - F.col("a") - 1 <= span_rows))
+        if large.limit(1).count() == 0:
+            spans = None
+            break
+        cand = numbered.join(_bucketed(large, span_rows), [*keys, "_bucket"]).where(
+            (F.col("idx") > F.col("a")) & (F.col("idx") < F.col("b"))
+        ).withColumn("_d", _span_distance(F.col("ax"), F.col("ay"), F.col("lon"), F.col("lat"),
+                                          F.col("bx"), F.col("by")))
+        best = cand.groupBy(*span_cols).agg(
+            F.max_by(F.struct("idx", "lon", "lat"), F.struct(F.col("_d"), -F.col("idx"))).alias("_s"),
+            F.max("_d").alias("_dmax"),
+        )
+        closed.append(best.where(F.col("_dmax") <= epsilon).select(*span_cols))
+        split = best.where(F.col("_dmax") > epsilon)
+        left = split.select(*keys, "a", F.col("_s.idx").alias("b"), "ax", "ay",
+                            F.col("_s.lon").alias("bx"), F.col("_s.lat").alias("by"))
+        right = split.select(*keys, F.col("_s.idx").alias("a"), "b", F.col("_s.lon").alias("ax"),
+                             F.col("_s.lat").alias("ay"), "bx", "by")
+        spans = left.unionByName(right)
+    if spans is not None:
+        to_kernel.append(spans.where(F.col("b") - F.col("a") - 1 > span_rows))
+
+    def union(frames):
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    empty = spark.createDataFrame([], span_schema)
+    closed_spans = union(closed) if closed else empty
+    kernel_spans = union(to_kernel)
+
+    def members(spans_df: DataFrame) -> DataFrame:
+        """Points with a <= idx < b of each span."""
+        return numbered.join(_bucketed(spans_df.withColumn("_end", F.col("b") - 1), span_rows, "_end"),
+                             [*keys, "_bucket"]).where((F.col("idx") >= F.col("a")) & (F.col("idx") < F.col("b")))
+
+    out_cols = [*keys, *value_cols]
+    dropped = members(closed_spans).select(*out_cols, (F.col("idx") == F.col("a")).alias("keep"))
+    ends = numbered.where(F.col("idx") == F.col("n_points") - 1).select(*out_cols, F.lit(True).alias("keep"))
+
+    schema = T.StructType([
+        *[points.schema[c] for c in keys], *[points.schema[c] for c in value_cols],
+        T.StructField("keep", T.BooleanType(), False),
+    ])
+    eps = float(epsilon)
+    order = list(order)
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = gather_track(batches, [*value_cols, "idx", "bx", "by"], ["idx"])
+        x = np.append(table.column("lon").to_numpy().astype(float), table.column("bx")[0].as_py())
+        y = np.append(table.column("lat").to_numpy().astype(float), table.column("by")[0].as_py())
+        keep = kernels.douglas_peucker(x, y, eps)[:-1]
+        cols = key_columns(key, keys, table.num_rows)
+        cols.update({c: table.column(c).combine_chunks() for c in value_cols})
+        cols["keep"] = pa.array(keep, type=pa.bool_())
+        yield pa.RecordBatch.from_pydict(cols, schema=pa.schema([pa.field(f.name, cols[f.name].type)
+                                                                   for f in schema.fields]))
+
+    inner = members(kernel_spans).select(*keys, "a", *value_cols, "idx", "bx", "by")
+    kept = inner.groupBy(*keys, "a").applyInArrow(run, schema)
+    return union([kept.select(*out_cols, "keep"), dropped, ends])

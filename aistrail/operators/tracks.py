@@ -156,9 +156,25 @@ def build_tracks(
             F.count(F.lit(1)).over(whole).alias("n_points"),
             *out_cols,
         )
+    numbered = with_point_index(typed.select(*keys, *dict.fromkeys([*order, *out_cols])), keys, order, slice_seconds)
+    return numbered.select(*keys, "point_index", "n_points", *out_cols)
+
+
+def with_point_index(
+    points: DataFrame,
+    keys: Sequence[str] = DEFAULT_TRACK_KEYS,
+    order: Sequence[str] = DEFAULT_TRACK_ORDER,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+) -> DataFrame:
+    """Add ``point_index`` (0-based position in the track) and ``n_points``.
+
+    A row's index is its rank in its time slice plus the sizes of the
+    track's earlier slices, taken from a per-slice count, so no task ever
+    holds a whole track.
+    """
+    base = points.columns
     part = [*keys, "_slice"]
-    sliced = typed.select(*keys, *[c for c in order if c not in keys], *[c for c in out_cols if c not in order],
-                          _slice_col(slice_seconds).alias("_slice"))
+    sliced = points.withColumn("_slice", _slice_col(slice_seconds))
     w = Window.partitionBy(*part).orderBy(*order)
     ranked = sliced.select("*", (F.row_number().over(w) - 1).alias("_rank"),
                            F.lead(F.lit(1)).over(w).isNull().alias("_last"))
@@ -170,10 +186,9 @@ def build_tracks(
         F.sum("_size").over(Window.partitionBy(*keys)).alias("n_points"),
     )
     return ranked.join(offsets, part).select(
-        *keys,
+        *base,
         (F.col("_offset") + F.col("_rank")).cast("long").alias("point_index"),
         F.col("n_points").cast("long").alias("n_points"),
-        *out_cols,
     )
 
 

@@ -14,7 +14,7 @@ from aistrail.operators import tracks as trk
 from aistrail.operators.bbox import filter_bbox
 from aistrail.operators.dedupe import dedupe_rows
 from aistrail.operators.metrics import score_tracks
-from aistrail.operators.simplify import ALGORITHMS, simplify, simplify_flags
+from aistrail.operators.simplify import ALGORITHMS, DEFAULT_SPAN_ROWS, simplify, simplify_flags
 from aistrail.plans import duckdb_text as q
 from aistrail.plans.positions import EAST_COAST, raw_reports, typed_reports
 from aistrail.schema import RAW_REPORT_FIELDS
@@ -63,7 +63,9 @@ SYNC_DISTANCES_SQL = _NB + q.SYNC_DISTANCE + " AS distance FROM nb"
 
 def _simplified(spark: SparkSession, tables_dir: str, algorithm: str,
                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    return simplify(track_points(spark, tables_dir), algorithm, threshold).select(*POINT_COLUMNS)
+    # Douglas-Peucker splits tracks longer than a million points across tasks
+    span_rows = DEFAULT_SPAN_ROWS if algorithm == "rdp" else None
+    return simplify(track_points(spark, tables_dir), algorithm, threshold, span_rows=span_rows).select(*POINT_COLUMNS)
 
 
 def simplify_vw(spark: SparkSession, tables_dir: str) -> DataFrame:
