@@ -90,13 +90,18 @@ def simplify_flags(
     the narrow output of ``track_points`` (keys, ts, line_no, lon, lat).
     With ``span_rows`` (Douglas-Peucker only), tracks longer than that are
     split across the cluster first (``douglas_peucker_split``); one count
-    per track decides which, and only the long tracks' keys (at most
-    rows / ``span_rows`` of them) are broadcast.
+    per track over the checkpointed points decides which, and only the long
+    tracks' keys (at most rows / ``span_rows`` of them) are broadcast.
     """
     validate(algorithm, threshold)
     if algorithm == "rdp" and span_rows:
+        from aistrail.config import checkpoint_root
         from aistrail.operators.joins import join_small
 
+        # the narrow points are written once to the checkpoint folder, so
+        # counting them and simplifying them do not both type the raw input
+        checkpoint_root(points.sparkSession)
+        points = points.checkpoint(eager=True)
         counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         long_keys = counts.where(F.col("_n") > span_rows).select(*keys)
         if long_keys.limit(1).count():
