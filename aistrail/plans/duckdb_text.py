@@ -1,4 +1,4 @@
-"""DuckDB spellings of the parsing rules, for the reference SQL of each job.
+"""DuckDB spellings of the parsing rules, for the cross-check SQL of each job.
 
 The jobs themselves run on Spark; these builders only produce SQL text that
 states the same rules independently, so tests can compare the two engines.

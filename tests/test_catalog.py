@@ -80,6 +80,7 @@ def test_links_match_an_html_parser(spark, data_root):
 
 
 def test_made_up_page_edge_cases(spark):
+    # an index page made up for the test
     html = (
         "<!-- <a href='hidden.zip'> --><script>x='<a href=\"s.zip\">'</script>"
         "<A HREF=one.zip>1</A><a name='x.zip'></a><a href=\"q.php?a=1&amp;f=two.zip\">2</a>"

@@ -94,6 +94,7 @@ def raw_rows(spark, rows):
 
 
 def report(file, line, mmsi, ts, lat, lon, name="X", vtype="70"):
+    """A made-up raw position report row for the tests."""
     return (file, line, mmsi, ts, lat, lon, "1", "2", "3", name, None, None, vtype,
             None, "70", "", None, None, "A")
 
