@@ -91,3 +91,24 @@ def test_dedupe_is_idempotent(spark):
     once = dedupe_lines(lines_frame(spark, files))
     twice = dedupe_lines(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_bound_fields_equal_python_csv_on_real_lines(spark, data_root):
+    import os
+
+    from aistrail.schema import CSV_HEADER_FIELDS
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_lines.parquet"))
+    rows = sorted((r.file_path, r.line_no, r.line) for r in lines.collect())
+    headers = {fp: next(csv.reader([line])) for fp, no, line in rows if no == 1}
+    want = {}
+    for fp, no, line in rows:
+        if no == 1 or line == "":
+            continue
+        fields, names = next(csv.reader([line])), headers[fp]
+        bound = tuple(fields[names.index(n)] if n in names and names.index(n) < len(fields) else None
+                      for n in CSV_HEADER_FIELDS)
+        want[(fp, no)] = bound + (len(fields) != len(names),)
+    got = {(r.file_path, r.line_no): tuple(r[n] for n in CSV_HEADER_FIELDS) + (r.malformed,)
+           for r in csvlines.read_csv_by_header(lines).collect()}
+    assert got == want
