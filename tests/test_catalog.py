@@ -89,3 +89,22 @@ def test_made_up_page_edge_cases(spark):
     pages = spark.createDataFrame([("u/index.html", 2020, html)], "url string, year int, html string")
     got = [r.link for r in extract_links(pages).orderBy("position").collect()]
     assert got == ["one.zip", "q.php?a=1&f=two.zip", "four.csv.zst"]
+
+
+def test_pending_downloads_match_a_parser_and_the_holdings(spark, data_root):
+    from aistrail.plans import catalog as jobs
+
+    tables = os.path.join(data_root, "sf0.1")
+    pages = spark.read.parquet(os.path.join(tables, "index_pages.parquet")).collect()
+    held = {r.name for r in spark.read.parquet(os.path.join(tables, "archive_files.parquet"))
+            .where("size > 0").select("name").collect()}
+    want = {}
+    for page in pages:
+        parser = _Anchors()
+        parser.feed(page.html)
+        for link in parser.links:
+            target = f"{page.year}_{link.rsplit('/', 1)[-1]}"
+            if target not in held and (page.year, target) not in want:
+                want[(page.year, target)] = (link, page.url.rsplit("/", 1)[0] + "/" + link)
+    got = {(r.year, r.target): (r.link, r.url) for r in jobs.pending_downloads(spark, tables).collect()}
+    assert got == want
