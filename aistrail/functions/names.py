@@ -43,11 +43,6 @@ def archive_month(name: Column) -> Column:
     return _first_match(name, lambda s, p, y, m: F.regexp_extract(name, p, m))
 
 
-def archive_year_month(name: Column) -> Column:
-    """``year || month`` of the first matching scheme, or null."""
-    return F.concat(archive_year(name), archive_month(name))
-
-
 def is_archive_name(name: Column, suffixes=(".zip", ".zst")) -> Column:
     """True when the name ends with one of the suffixes (case-sensitive)."""
     cond = None

@@ -89,8 +89,3 @@ def month_folder(path: Column) -> Column:
 def parent_folder(path: Column) -> Column:
     """The path segment just before the file name."""
     return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
-
-
-def base_name(path: Column) -> Column:
-    """The file name after the last slash."""
-    return F.substring_index(path, "/", -1)
