@@ -129,3 +129,19 @@ def test_archive_ingest_takes_each_archive_once(spark, tmp_path):
     lines, report = run()
     assert lines.count() == 5
     assert sorted(r.path for r in report.collect()) == ["/o/202401/a.zip", "/o/202401/bad.zip", "/o/202402/c.zip"]
+
+
+def test_archive_ingest_report_lists_outcomes(spark, tmp_path):
+    import datetime as dt
+
+    from aistrail.plans.incremental import archive_ingest_report
+
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # a truncated archive, made up for the test
+    rows = [("/o/202401/t.zip", dt.datetime(2024, 1, 1), 3, b"PK\x03")]
+    spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary") \
+        .write.parquet(f"{landing}/1")
+    ingest.ingest_archives(ingest.archive_stream(spark, landing), out, ckpt).awaitTermination()
+    report = archive_ingest_report(spark, out).collect()
+    assert [(r.path, r.status) for r in report] == [("/o/202401/t.zip", "failed")]
+    assert report[0].error
