@@ -145,3 +145,22 @@ def test_archive_ingest_report_lists_outcomes(spark, tmp_path):
     report = archive_ingest_report(spark, out).collect()
     assert [(r.path, r.status) for r in report] == [("/o/202401/t.zip", "failed")]
     assert report[0].error
+
+
+def test_incremental_job_equals_batch_box_filter(spark, data_root):
+    from aistrail.plans import incremental, positions
+
+    tables = os.path.join(data_root, "sf0.001")
+    streamed = incremental.ingest_incremental(spark, tables)
+    batch = positions.filter_bbox_reports(spark, tables)
+    assert streamed.columns == batch.columns
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_incremental_archives_equal_batch_extraction(spark, data_root):
+    from aistrail.plans import archives, incremental
+
+    tables = os.path.join(data_root, "sf0.001")
+    streamed = incremental.ingest_archives_incremental(spark, tables)
+    batch = archives.extract_archives(spark, tables, None, None)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
