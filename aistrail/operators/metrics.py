@@ -116,8 +116,10 @@ def score_tracks(
         table = gather_track(batches, needed, order)
         x, y, t = track_arrays(table)
         rows = []
+        vw = [th for alg, th in combos if alg == "vw"]
+        vw_masks = dict(zip(vw, kernels.visvalingam_whyatt_multi(x, y, vw))) if len(vw) > 1 else {}
         for alg, th in combos:
-            keep = mask_for(alg, x, y, t, th)
+            keep = vw_masks[th] if alg == "vw" and vw_masks else mask_for(alg, x, y, t, th)
             values = measure_track(x, y, t, keep, measures)
             if "ship_type" in measures:
                 values["ship_type"] = table.column("vessel_type")[0].as_py()

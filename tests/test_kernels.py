@@ -191,3 +191,14 @@ def test_one_point_track_measures_zero():
     m = measure_track(x, y, np.array([0.0]), np.array([True]),
                       ["sr", "llr", "dtw", "frechet", "ased", "length_origin"])
     assert all(m[k] == 0 for k in ("sr", "llr", "dtw", "frechet", "ased", "length_origin"))
+
+
+@settings(max_examples=100, deadline=None)
+@given(coords)
+def test_vw_masks_for_several_thresholds_equal_separate_runs(points):
+    if not points:
+        return
+    x, y = pts(*points)
+    ths = [0.0, 1 / 64, 1 / 16, 0.5]
+    for th, mask in zip(ths, K.visvalingam_whyatt_multi(x, y, ths)):
+        assert kept(mask) == naive_vw(x, y, th)
