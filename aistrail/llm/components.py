@@ -1,0 +1,35 @@
+"""Connected components of a graph held as a DataFrame of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _least_neighbour(neighbours: DataFrame) -> DataFrame:
+    """Each edge with the smallest node among its start's neighbours and the start itself."""
+    least = neighbours.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return neighbours.join(least, "a")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node but the roots.
+
+    ``edges`` has two columns of node ids.  Two steps take turns until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the smallest it knows.  Components collapse into stars in a number of turns
+    that grows with the logarithm of their size; no node's neighbours are gathered in one place.  Every turn is
+    checkpointed, so a lost executor costs one turn at most.
+    """
+    first, second = edges.columns
+    edges = edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b")).where("a <> b").distinct()
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        smaller = _least_neighbour(larger)
+        moved = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).union(smaller.select("a", F.col("least").alias("b")))
+        edges = moved.where("a <> b").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = now

@@ -115,6 +115,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "held_out", "found.*")
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, whose text has a language; those without a single letter go."""
+    identify = language_column(learn_profiles(docs.where(~held_out())))
+    return docs.where(identify("text")["lang_pred"] != UNKNOWN)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, to split or filter a corpus."""
     return identify_languages(documents(spark, tables_dir))

@@ -150,11 +150,11 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         def row(text: str) -> tuple:
             ids, starts, ends = encoder.encode(text)
             ids = [begin, *ids.tolist(), end]
-            return ids, starts, ends, encoder.processor.decode(ids)
+            return ids, starts.astype(np.int32), ends.astype(np.int32), encoder.processor.decode(ids)
 
         return row
 
-    pieces = text_column(setup, "ids array<int>, starts array<long>, ends array<long>, decoded string")
+    pieces = text_column(setup, "ids array<int>, starts array<int>, ends array<int>, decoded string")
     return docs.select("doc_id", pieces("text").alias("found")).select("doc_id", "found.*")
 
 

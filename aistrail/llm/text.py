@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CHUNK_ROWS = 500
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -28,7 +29,9 @@ def text_column(setup: Callable[[], Callable[[str], tuple]], returns: str) -> Ca
     def column(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         row = setup()
         for texts in batches:
-            yield pd.DataFrame([row(text or "") for text in texts], columns=names)
+            for start in range(0, len(texts), CHUNK_ROWS):  # large results leave in small parts
+                part = texts.iloc[start : start + CHUNK_ROWS]
+                yield pd.DataFrame([row(text or "") for text in part], columns=names)
 
     return column
 
