@@ -24,6 +24,7 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 30, 6  # a pair at the least similarity shares no bucket once in 9,000 times
 STAR_ROUNDS = 2
+TILE_ROWS = 400
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -154,13 +155,61 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similarity >= least).select("a", "b")
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets have in common, by products of 0/1 matrices over some elements at a time."""
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[columns] > 1
+    owners, columns = owners[shared], (np.cumsum(uses > 1) - 1)[columns[shared]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+        part = slice(*np.searchsorted(columns, (start, start + 4096)))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owners[part], columns[part] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def similar_across_classes(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """All similar pairs (``a``, ``b``) of documents that share a bucket but no class yet (``root``).
+
+    A bucket's documents are dealt into parts, and every two parts meet in a tile of bounded size, where all pairs are
+    compared at once; only similar ones leave it.  Small tiles are worked off many at a time.
+    """
+
+    def compare(tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by("tile").combine_chunks()
+        doc_id, root, tile = (tiles[name].to_numpy() for name in ("doc_id", "root", "tile"))
+        shingles = tiles["shingles"].combine_chunks()
+        values, ends = shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())
+        found = [np.zeros((0, 2), np.int64)]
+        for rows in np.split(np.arange(len(tile)), np.flatnonzero(np.diff(tile)) + 1):
+            own = [values[ends[row - 1] if row else 0 : ends[row]] for row in rows]
+            sizes, common = np.array(list(map(len, own))), overlaps(own)
+            similar = common >= least * (sizes[:, None] + sizes - common) - 1e-6
+            a, b = np.nonzero(similar & (root[rows][:, None] < root[rows]))
+            found.append(np.column_stack((doc_id[rows[a]], doc_id[rows[b]])))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    parts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
+    dealt = buckets.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    tile = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("tile")
+    dealt = dealt.select(tile, "doc_id", "root").join(sets, "doc_id")
+    groups = F.pmod(F.col("tile"), F.lit(buckets.count() // (4 * TILE_ROWS) + 1)).alias("group")
+    return dealt.withColumn("group", groups).groupBy("group").applyInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents linked to it, one row per id.
 
     Texts with the same words are one text from the start.  In every bucket all texts are compared with one of them,
     the hub; a bucket whose texts all fall into one class is done, others lose their hub and get a new one.  What two
-    such rounds leave open is compared pair by pair, only across classes.  So no bucket is cut short, and a large group
-    of near copies costs one comparison a member, not one a pair.
+    such rounds leave open is searched exactly for similar pairs across classes.  So no bucket is cut short, and a large
+    group of near copies costs a few comparisons a member, not one a pair.
 
     Texts without a word, null ones included, are in classes of their own.  Rows without id are left out.
     """
@@ -181,7 +230,6 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     compared = members.select("doc_id").distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi")), "shingles")
 
-    links = spark.createDataFrame([], "a long, b long")
     classes = spark.createDataFrame([], "node long, root long")
     for round_ in range(STAR_ROUNDS + 1):
         labelled = members.join(classes, members["doc_id"] == classes["node"], "left")
@@ -195,11 +243,10 @@ def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> D
         if round_ < STAR_ROUNDS:
             pairs = open_.where("root <> hub_root").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
             members = open_.where("doc_id <> hub").select("bucket", "doc_id")
+            links = similar_pairs(pairs.distinct(), sets, least)
         else:
-            others = open_.where("root <> hub_root").select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-            pairs = others.join(open_, "bucket").where("root_a <> root AND (root = hub_root OR a < doc_id)")
-            pairs = pairs.select("a", F.col("doc_id").alias("b"))
-        links = stored(similar_pairs(pairs.distinct(), sets, least), "links")
+            links = similar_across_classes(open_.select("bucket", "doc_id", "root"), sets, least)
+        links = stored(links, "links")
         classes = components(links.union(classes.select("node", "root")))
 
     found = copies.join(classes, copies["first"] == classes["node"], "left")
