@@ -24,16 +24,13 @@ def triangle_area(xa: Column, ya: Column, x: Column, y: Column, xb: Column, yb:
 
 
 def line_distance(xa: Column, ya: Column, x: Column, y: Column, xb: Column, yb: Column) -> Column:
-    """Distance from a point to the infinite line through a and b.
+    """Distance from a point to the infinite line through a and b: the height of their triangle.
 
     When a and b coincide it is the plain distance to a.
     """
-    dx = xb - xa
-    dy = yb - ya
-    chord = F.sqrt(dx * dx + dy * dy)
-    return F.when(chord == 0, segment_length(xa, ya, x, y)).otherwise(
-        F.abs(dx * (ya - y) - dy * (xa - x)) / chord
-    )
+    base = segment_length(xa, ya, xb, yb)
+    height = 2 * triangle_area(xa, ya, x, y, xb, yb) / base
+    return F.when(base == 0, segment_length(xa, ya, x, y)).otherwise(height)
 
 
 def sync_distance(

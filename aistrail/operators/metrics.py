@@ -54,7 +54,7 @@ def measure_track(x, y, t, keep, measures: Sequence[str]) -> dict:
         ls = polyline_length(x[keep], y[keep])
         out["length_origin"] = lo
         out["length_simple"] = ls
-        out["llr"] = (lo - ls) / lo if lo else 0.0
+        out["llr"] = max(0.0, (lo - ls) / lo) if lo else 0.0  # below zero is rounding
     if "ased" in need:
         d = kernels.sync_distances(x, y, t)
         out["ased"] = float(np.nansum(d)) / n if n else 0.0

@@ -89,27 +89,12 @@ def simplify_flags(
     End points and tracks under three points always survive.  ``points`` is
     the narrow output of ``track_points`` (keys, ts, line_no, lon, lat).
     With ``span_rows`` (Douglas-Peucker only), tracks longer than that are
-    split across the cluster first (``douglas_peucker_split``); one count
-    per track over the checkpointed points decides which, and only the long
-    tracks' keys (at most rows / ``span_rows`` of them) are broadcast.
+    split across the cluster (``douglas_peucker_split``), so that a track of
+    any length fits; without it every track goes to one task.
     """
     validate(algorithm, threshold)
     if algorithm == "rdp" and span_rows:
-        from aistrail.config import checkpoint_root
-        from aistrail.operators.joins import join_small
-
-        # the narrow points are written once to the checkpoint folder, so
-        # counting them and simplifying them do not both type the raw input
-        checkpoint_root(points.sparkSession)
-        points = points.checkpoint(eager=True)
-        counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        long_keys = counts.where(F.col("_n") > span_rows).select(*keys)
-        if long_keys.limit(1).count():
-            short = join_small(points, long_keys, list(keys), "left_anti")
-            long = join_small(points, long_keys, list(keys), "left_semi")
-            return simplify_flags(short, algorithm, threshold, keys, order).unionByName(
-                douglas_peucker_split(long, threshold, keys, order, span_rows)
-            )
+        return douglas_peucker_split(points, threshold, keys, order, span_rows)
     if algorithm == "tdtr":
         d = with_neighbours(points, keys, order)
         keep = F.coalesce(sync_distance_col() >= F.lit(threshold), F.lit(True))
@@ -154,10 +139,8 @@ def apply_mask(flagged: DataFrame, flag: str = "keep") -> DataFrame:
     return flagged.where(F.col(flag)).drop(flag)
 
 
-# Tracks with more points than this are split top-down across the cluster
-# before the per-span kernel runs (Douglas-Peucker only).
+# The most points of one span that a task gets when tracks are split.
 DEFAULT_SPAN_ROWS = 1_000_000
-DEFAULT_SPLIT_ROUNDS = 24
 
 
 def _span_distance(ax, ay, x, y, bx, by):
@@ -179,7 +162,6 @@ def douglas_peucker_split(
     keys: Sequence[str] = DEFAULT_TRACK_KEYS,
     order: Sequence[str] = DEFAULT_TRACK_ORDER,
     span_rows: int = DEFAULT_SPAN_ROWS,
-    max_rounds: int = DEFAULT_SPLIT_ROUNDS,
 ) -> DataFrame:
     """Douglas-Peucker keep flags for tracks of any length, never holding a long track in one task.
 
@@ -188,8 +170,8 @@ def douglas_peucker_split(
     farthest point is found as a grouped ``max_by`` over the points in it
     (points reach their span through an equi-join on index buckets), and the
     span is split there or, when nothing is farther than ``epsilon``, closed
-    with all interior points dropped.  Spans that fit (and any still too
-    large after ``max_rounds``) go to the numpy kernel, one span per group.
+    with all interior points dropped.  This goes on until every span fits;
+    spans that fit go to the numpy kernel, one span per group.
     The result equals the whole-track kernel: same distances, same
     earliest-wins tie rule.
     """
@@ -213,12 +195,11 @@ def douglas_peucker_split(
     span_schema = spans.select(*span_cols).schema
     closed = []   # spans whose interior points are all dropped
     to_kernel = []
-    for _ in range(max_rounds):
+    while True:
         spans = spans.checkpoint(eager=True)
         large = spans.where(F.col("b") - F.col("a") - 1 > span_rows)
         to_kernel.append(spans.where(F.col("b") - F.col("a") - 1 <= span_rows))
-        if large.limit(1).count() == 0:
-            spans = None
+        if large.isEmpty():
             break
         cand = numbered.join(_bucketed(large, span_rows), [*keys, "_bucket"]).where(
             (F.col("idx") > F.col("a")) & (F.col("idx") < F.col("b"))
@@ -235,8 +216,6 @@ def douglas_peucker_split(
         right = split.select(*keys, F.col("_s.idx").alias("a"), "b", F.col("_s.lon").alias("ax"),
                              F.col("_s.lat").alias("ay"), "bx", "by")
         spans = left.unionByName(right)
-    if spans is not None:
-        to_kernel.append(spans.where(F.col("b") - F.col("a") - 1 > span_rows))
 
     def union(frames):
         out = frames[0]

@@ -140,14 +140,17 @@ DEDUPE_GLOBAL_SQL = (
 def write_by_month(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write typed reports partitioned by their file's month folder and read the table back.
 
-    Every month present in the input is replaced in full; other months of
-    an existing table are left alone.
+    Every month present in the input is replaced in full, also when none of
+    its rows is usable any more; other months of an existing table are left
+    alone.
     """
     from aistrail.config import scratch_path
 
     typed = pos.with_year_month(typed_reports(spark, tables_dir))
+    months = pos.with_year_month(raw_reports(spark, tables_dir).select("source_file").distinct())
+    requested = [tuple(row) for row in months.select("year_month").dropna().distinct().collect()]
     target = output_dir or scratch_path(spark, "positions_by_month")
-    write_partitioned(typed, target, partition_cols=["year_month"])
+    write_partitioned(typed, target, partition_cols=["year_month"], requested=requested)
     back = spark.read.schema(typed.schema).parquet(target)
     return back.select("year_month", *[c for c in typed.columns if c != "year_month"])
 

@@ -78,10 +78,17 @@ def naive_vw(x, y, threshold):
         del alive[best[1]]
 
 
+def height_over(x, y, a, p, b):
+    base = math.sqrt((x[b] - x[a]) ** 2 + (y[b] - y[a]) ** 2)
+    if base == 0:
+        return math.sqrt((x[p] - x[a]) ** 2 + (y[p] - y[a]) ** 2)
+    return abs((x[b] - x[a]) * (y[p] - y[a]) - (y[b] - y[a]) * (x[p] - x[a])) / base
+
+
 def naive_rdp(x, y, eps, a, b, out):
     if b - a < 2:
         return
-    dists = K.line_distances(x, y, a, b)
+    dists = [height_over(x, y, a, p, b) for p in range(a + 1, b)]
     k = int(np.argmax(dists))
     if dists[k] > eps:
         out.add(a + 1 + k)

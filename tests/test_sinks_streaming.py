@@ -61,12 +61,41 @@ def test_load_months_over_jdbc_twice(spark):
     assert back.count() == 3
 
 
-def test_load_months_retries_only_failed_months(spark, tmp_path):
-    calls = []
-    target = TableTarget(path=str(tmp_path / "load"))
-    report = load_months(typed_rows(spark), ["202401"], target, "ais", max_retries=3,
-                         sleep=lambda s: calls.append(s)).collect()
-    assert calls == [] and report[0].status == "loaded"
+def test_load_months_retries_only_failed_months(spark, monkeypatch):
+    calls, waits = [], []
+
+    def replace_month(rows, url, table, source, month, *rest):
+        calls.append(month)
+        if calls.count(month) == 1 and month == "202402":
+            raise OSError("made-up failure of the first try")
+
+    monkeypatch.setattr("aistrail.plans.loading.jdbc.replace_month", replace_month)
+    report = load_months(typed_rows(spark), ["202401", "202402", "202403"], TableTarget(url="jdbc:none"), "ais",
+                         sleep=waits.append).collect()
+    assert calls == ["202401", "202402", "202403", "202402"] and len(waits) == 1
+    assert {r.status for r in report} == {"loaded"}
+
+
+def test_load_months_reports_when_every_month_fails(spark, monkeypatch, tmp_path):
+    def fail(*args, **options):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr("aistrail.plans.loading.write_partitioned", fail)
+    target = TableTarget(path=str(tmp_path / "never-written"))
+    report = load_months(typed_rows(spark), ["202401", "202402"], target, "ais", max_retries=1, sleep=lambda s: None)
+    assert [(r.year_month, r.rows, r.status) for r in report.collect()] == [
+        ("202401", 0, "failed"), ("202402", 0, "failed")
+    ]
+
+
+def test_write_by_month_empties_a_month_without_usable_rows(spark, tmp_path):
+    from aistrail.plans.positions import write_by_month
+
+    rows = raw_schema_rows(spark, "/data/merged/202401/a.csv", 3)
+    rows.write.parquet(str(tmp_path / "good/position_reports.parquet"))
+    rows.withColumn("mmsi", F.lit("none")).write.parquet(str(tmp_path / "bad/position_reports.parquet"))
+    assert write_by_month(spark, str(tmp_path / "good"), str(tmp_path / "out")).count() == 3
+    assert write_by_month(spark, str(tmp_path / "bad"), str(tmp_path / "out")).count() == 0
 
 
 def raw_schema_rows(spark, file, lines):
