@@ -36,7 +36,7 @@ KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        "true", 0.8, "e-?mail|contact|write|address", "@",
+        "true", 0.8, "mail|contact|write|address", "@",
     ),
     Kind(
         "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", rf"value rlike r'^{_PART}(?:\.{_PART}){{3}}$'",
