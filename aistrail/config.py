@@ -55,3 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/aistrail/{name}/{uuid.uuid4().hex}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote at a path from ``scratch_path``."""
+    files, location = _file_system(spark, path)
+    files.delete(location, True)

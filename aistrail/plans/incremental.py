@@ -28,8 +28,7 @@ def ingest_archives_incremental(spark: SparkSession, tables_dir: str, output_dir
     ckpt = checkpoint_dir or f"{out}_checkpoint"
     stream = ingest.archive_stream(spark, tables_dir, glob="archive_blobs*.parquet")
     ingest.ingest_archives(stream, out, ckpt).awaitTermination()
-    lines = spark.read.parquet(f"{out}/lines")
-    return lines.select("year_month", "path", "member", "line_no", "line")
+    return ingest.ingested_lines(spark, out).select("year_month", "path", "member", "line_no", "line")
 
 
 def archive_ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:

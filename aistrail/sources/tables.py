@@ -18,13 +18,16 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``.
+def read_table(spark: SparkSession, tables: str | DataFrame, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<tables>/<name>.parquet``; a DataFrame given instead of a folder is the table itself.
 
-    Catalyst prunes columns and pushes filters of the caller's plan into this
-    scan.  With ``spread`` a scan with fewer splits than cores is spread out
-    (see ``spread_input``): worth it wherever per-row work (typing, decoding)
-    outweighs one exchange of the raw columns.
+    So every job also starts from files: from ``read_lines`` for CSV text, or ``read_archives`` for archives.
+    Catalyst prunes columns and pushes filters of the caller's plan into the scan.  Where per-row work (typing,
+    decoding) outweighs an exchange of the raw columns, callers pass ``spread``; it acts only in sessions that set
+    ``spark.aistrail.spreadSmallScans`` to true, for tables of few files on one machine (see ``spread_input``).
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_input(df) if spread else df
+    if isinstance(tables, DataFrame):
+        return tables
+    df = spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+    wanted = spark.conf.get("spark.aistrail.spreadSmallScans", "false") == "true"
+    return spread_input(df) if spread and wanted else df

@@ -1,7 +1,9 @@
 """Writers and incremental ingestion: reruns replace, restarts never repeat."""
 
+import datetime as dt
 import os
 
+import zstandard
 from pyspark.sql import functions as F
 
 from aistrail.operators.bbox import BBox
@@ -128,7 +130,6 @@ def test_incremental_ingest_survives_restarts(spark, tmp_path):
 
 
 def test_archive_ingest_takes_each_archive_once(spark, tmp_path):
-    import datetime as dt
     import io
     import zipfile
 
@@ -160,9 +161,28 @@ def test_archive_ingest_takes_each_archive_once(spark, tmp_path):
     assert sorted(r.path for r in report.collect()) == ["/o/202401/a.zip", "/o/202401/bad.zip", "/o/202402/c.zip"]
 
 
-def test_archive_ingest_report_lists_outcomes(spark, tmp_path):
-    import datetime as dt
+def test_archive_files_can_be_streamed(spark, tmp_path):
+    folder = tmp_path / "archives" / "202401"
+    folder.mkdir(parents=True)
+    (folder / "a.csv.zst").write_bytes(zstandard.ZstdCompressor().compress(b"h\n1\n2\n"))
+    files = ingest.archive_stream(spark, str(tmp_path / "archives"), glob="*.zst", binary_files=True)
+    ingest.ingest_archives(files, str(tmp_path / "out"), str(tmp_path / "log")).awaitTermination()
+    lines = ingest.ingested_lines(spark, str(tmp_path / "out")).orderBy("line_no").collect()
+    assert [row.line for row in lines] == ["h", "1", "2"]
+
+
+def test_newer_version_of_an_archive_replaces_its_lines(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for day, text in [(1, b"h\n1\n2\n"), (2, b"h\n3\n")]:
+        content = zstandard.ZstdCompressor().compress(text)
+        row = ("/o/202401/a.csv.zst", dt.datetime(2024, 1, day), len(content), content)
+        spark.createDataFrame([row], ingest.BLOB_SCHEMA).write.parquet(f"{landing}/{day}")
+        ingest.ingest_archives(ingest.archive_stream(spark, landing), out, str(tmp_path / "log")).awaitTermination()
+    lines = ingest.ingested_lines(spark, out).orderBy("line_no").collect()
+    assert [row.line for row in lines] == ["h", "3"]
 
+
+def test_archive_ingest_report_lists_outcomes(spark, tmp_path):
     from aistrail.plans.incremental import archive_ingest_report
 
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
