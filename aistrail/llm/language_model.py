@@ -1,14 +1,14 @@
 """Score texts with a log-bilinear language model.
 
-Every word belongs to one class: the most frequent words have one each, other words share classes by their ending,
-and the end of a text has its own.  The model predicts a word's class from the two words before it; within its class a
-word has its share of the corpus counts.  Both parts are normalised, so scores are true log-probabilities.  The class
-model is trained in numpy with noise-contrastive estimation on the counts of all training texts.
+Every word seen often enough has vectors of its own, so the vocabulary grows with the corpus; rarer words share one
+symbol, and the end of a text has its own.  The model predicts the next symbol from the two before it, in two levels:
+first its class, then the symbol within the class.  A rare word has its share of the rare words' corpus counts.  All
+parts are normalised, so scores are true log-probabilities.  Training is noise-contrastive estimation over all training
+texts: tasks learn from their own texts at the same time, and their changes are averaged after every round.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +22,11 @@ from aistrail.llm.text import documents
 
 SMOOTHING = 0.1
 BLOCK_BYTES = 24_000_000
-END, ENDINGS, FREQUENT = 0, 23, 40
-CLASSES = 1 + ENDINGS + FREQUENT
+LEAST_COUNT = 10
+RARE, END = 0, 1
+SIZE, NOISE, BATCH, RATE = 24, 64, 1024, 0.1
+ROUNDS, MOST_PASSES, FEW_TOKENS, TASK_TOKENS = 4, 8, 4_000_000, 4_000_000
+SENT_ROWS = 4096
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -31,92 +34,159 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-class WordClasses(dict):
-    """The class of each word, worked out once."""
+class WordModel:
+    """Vectors of all symbols, which are numbered by falling count after ``RARE`` and ``END``.
 
-    def __init__(self, frequent: list[bytes]):
-        super().__init__({word: 1 + ENDINGS + i for i, word in enumerate(frequent)})
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:  # forget words to bound memory, but not the frequent ones
-            frequent = [word for word, number in self.items() if number > ENDINGS]
-            self.clear()
-            self.__init__(frequent)
-        self[word] = number = 1 + zlib.crc32(word[-2:]) % ENDINGS
-        return number
-
-
-def ending_class(word: str) -> Column:
-    """The class that ``WordClasses`` gives a word that is not frequent."""
-    return (1 + F.crc32(F.expr(f"substring({word}, -2, 2)")) % ENDINGS).cast("int")
-
-
-def train_class_model(
-    triples: np.ndarray, counts: np.ndarray, size: int = 24, noise: int = 20, steps: int = 1500, batch: int = 2048, seed: int = 7
-) -> np.ndarray:
-    """Natural log-probabilities of every class after every two classes, as an array (first, second, next).
+    ``counts`` says how often each symbol occurs in training.  Neighbours in number form classes, about as many as each
+    has members.  ``weights`` stacks the vectors of symbols and of classes as predictions, those of symbols as context,
+    and the weights of the two places before a word; the last column holds the biases.
+    """
 
-    ``triples`` numbers (first, second, next) as one integer and ``counts`` says how often each was seen.  A class's
-    score is its bias plus the product of its vector with the sum of the two context vectors, each scaled by a weight
-    for its place.  Training tells seen classes from noise drawn by frequency, and never sums over all classes.
+    def __init__(self, counts: np.ndarray, seed: int = 7):
+        self.symbols = len(counts)
+        self.width = int(np.ceil(np.sqrt(self.symbols)))
+        share = (counts + 1.0) / (counts + 1.0).sum()
+        self.shares = share, np.add.reduceat(share, np.arange(0, self.symbols, self.width))
+        self.context = self.symbols + len(self.shares[1])
+        rows = self.context + self.symbols + 2
+        self.weights = np.random.default_rng(seed).normal(0, 0.1, (rows, SIZE + 1)).astype(np.float32)
+        self.weights[: self.context, -1] = np.log(np.concatenate(self.shares))
+        self.weights[-2:] = 1
+
+    def predicted(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The vectors that two symbols lead to; their last column is 1, for the bias."""
+        context = self.weights[self.context :]
+        vectors = context[first] * self.weights[-2] + context[second] * self.weights[-1]
+        vectors[:, -1] = 1
+        return vectors
+
+    def learn(self, first: np.ndarray, second: np.ndarray, target: np.ndarray, rate: float, seed: int) -> np.ndarray:
+        """Go once over all places in random order; gives how much each row of ``weights`` was trained.
+
+        Training tells the symbol and the class that follow from noise drawn by frequency, and never sums over all.
+        """
+        rng = np.random.default_rng(seed)
+        squares = np.ones_like(self.weights)
+
+        def descend(rows: np.ndarray, slopes: np.ndarray) -> None:
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+            rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
+            squares[rows] += slopes**2
+            self.weights[rows] -= rate * slopes / np.sqrt(squares[rows])
+
+        levels = []
+        for start, width, share in zip((0, self.symbols), (1, self.width), self.shares):
+            levels.append((start, width, np.cumsum(share), np.log(NOISE * share).astype(np.float32)))
+        order = rng.permutation(len(target))
+        for start in range(0, len(order), BATCH):
+            at = order[start : start + BATCH]
+            left, right = first[at], second[at]
+            vectors, back = self.predicted(left, right), 0
+            changes = []
+            for offset, width, by_share, expected in levels:
+                seen = target[at] // width
+                noise = np.searchsorted(by_share, rng.random(NOISE)).clip(max=len(by_share) - 1)
+                of_seen, of_noise = self.weights[offset + seen], self.weights[offset + noise]
+                miss = -1 / (1 + np.exp((vectors * of_seen).sum(axis=1) - expected[seen]))
+                false = 1 / (1 + np.exp(expected[noise] - vectors @ of_noise.T))
+                back = back + miss[:, None] * of_seen + false @ of_noise
+                changes.append((offset + np.concatenate((seen, noise)), np.concatenate((miss[:, None] * vectors, false.T @ vectors))))
+            back[:, -1] = 0
+            context = self.weights[self.context :]
+            places = np.stack(((back * context[left]).sum(axis=0), (back * context[right]).sum(axis=0)))
+            changes.append((self.context + np.concatenate((left, right)), np.concatenate((back * self.weights[-2], back * self.weights[-1]))))
+            changes.append((len(self.weights) - 2 + np.arange(2), places))
+            for rows, slopes in changes:
+                descend(rows, slopes)
+        return squares.sum(axis=1) - squares.shape[1]
+
+    def log_probabilities(self, first: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The natural log-probability of every target after its two symbols."""
+        found = np.zeros(len(target))
+        order = np.argsort(target // self.width, kind="stable")
+        ends = np.searchsorted(target[order] // self.width, np.arange(len(self.shares[1])), "right")
+        classes = self.weights[self.symbols : self.context]
+        for number, (start, end) in enumerate(zip(np.concatenate(([0], ends[:-1])), ends)):
+            low = number * self.width
+            members = self.weights[low : min(low + self.width, self.symbols)]
+            for at in range(start, end, 1024):
+                rows = order[at : min(at + 1024, end)]
+                vectors = self.predicted(first[rows], second[rows])
+                for table, chosen in ((classes, number), (members, target[rows] - low)):
+                    scores = vectors @ table.T
+                    scores -= scores.max(axis=1, keepdims=True)
+                    found[rows] += scores[np.arange(len(rows)), chosen]
+                    found[rows] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+        return found
+
+
+def steps_of(paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All places of texts given as symbols: the two symbols before, and the one there.  Each text ends with ``END``."""
+    padded = np.concatenate([part for path in paths for part in ((END, END), path, (END,))]).astype(np.int32)
+    ends = np.cumsum([len(path) + 3 for path in paths])
+    inside = np.ones(len(padded), bool)
+    inside[np.concatenate(([0], ends[:-1]))] = inside[np.concatenate(([0], ends[:-1])) + 1] = False
+    at = np.flatnonzero(inside)
+    return padded[at - 2], padded[at - 1], padded[at]
+
+
+def train_word_model(texts: DataFrame, vocabulary: list[bytes], counts: np.ndarray) -> WordModel:
+    """A model of these words, trained on every place of all texts (``doc_id``, ``text``) at least once.
+
+    Small corpora are gone over several times.  A round takes its part of the texts; a row of weights moves by the
+    mean of what the tasks changed in it, each counting as much as it trained the row.
     """
-    rng = np.random.default_rng(seed)
-    first, second, target = triples // CLASSES**2, triples // CLASSES % CLASSES, triples % CLASSES
-    share = np.bincount(target, counts, CLASSES) + 1.0
-    share /= share.sum()
-    weights = {
-        "context": rng.normal(0, 0.1, (CLASSES, size)),
-        "places": np.ones((2, size)),
-        "target": rng.normal(0, 0.1, (CLASSES, size)),
-        "bias": np.log(share),
-    }
-    means, squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
-    seen = np.cumsum(counts) / max(counts.sum(), 1)
-    by_share = np.cumsum(share)
-    for step in range(1, steps + 1 if len(triples) else 1):
-        row = np.searchsorted(seen, rng.random(batch)).clip(max=len(triples) - 1)
-        drawn = np.searchsorted(by_share, rng.random((batch, noise))).clip(max=CLASSES - 1)
-        choices = np.column_stack((target[row], drawn))
-        left, right = weights["context"][first[row]], weights["context"][second[row]]
-        predicted = left * weights["places"][0] + right * weights["places"][1]
-        vectors = weights["target"][choices]
-        score = np.einsum("bd,bcd->bc", predicted, vectors) + weights["bias"][choices]
-        error = 1 / (1 + np.exp(np.log(noise * share[choices]) - score))
-        error[:, 0] -= 1
-        error /= batch
-        back = np.einsum("bc,bcd->bd", error, vectors)
-        slopes = {name: np.zeros_like(w) for name, w in weights.items()}
-        chosen = np.zeros((batch, CLASSES))
-        np.add.at(chosen, (np.arange(batch)[:, None], choices), error)
-        slopes["target"] = chosen.T @ predicted
-        slopes["bias"] = chosen.sum(axis=0)
-        np.add.at(slopes["context"], first[row], back * weights["places"][0])
-        np.add.at(slopes["context"], second[row], back * weights["places"][1])
-        slopes["places"] = np.stack(((back * left).sum(axis=0), (back * right).sum(axis=0)))
-        rate = 0.02 * (1 - step / (steps + 1))
-        for name, slope in slopes.items():
-            means[name] = 0.9 * means[name] + 0.1 * slope
-            squares[name] = 0.999 * squares[name] + 0.001 * slope**2
-            weights[name] -= rate * (means[name] / (1 - 0.9**step)) / (np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8)
-    left, right = (weights["context"] * place for place in weights["places"])
-    scores = (left[:, None] + right[None]) @ weights["target"].T + weights["bias"]
-    scores -= scores.max(axis=2, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=2, keepdims=True))
-
-
-def class_triples(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """How often each class follows each two others (``triple``, ``n``) over all texts, ends included."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, totals = WordClasses(frequent), np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                numbers = np.array([END, END, *map(classes.__getitem__, words_of(text)), END])
-                np.add.at(totals, (numbers[:-2] * CLASSES + numbers[1:-1]) * CLASSES + numbers[2:], 1)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["triple", "n"])
-
-    return texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    model, tokens = WordModel(counts), int(counts.sum())
+    passes = min(MOST_PASSES, max(1, FEW_TOKENS // max(tokens, 1)))
+    rounds = max(ROUNDS, passes) if tokens else 0
+    tasks = tokens * passes // max(rounds, 1) // TASK_TOKENS + 1
+
+    for round_ in range(rounds):
+        rate = RATE * (1 - round_ / rounds)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = {word: number for number, word in enumerate(vocabulary, END + 1)}
+            before, trained = model.weights.copy(), np.zeros(len(model.weights), np.float32)
+            own, size = [], 0
+
+            def flush() -> None:
+                nonlocal trained
+                trained += model.learn(*steps_of(own), rate, round_)
+                own.clear()
+
+            for batch in batches:
+                for text in batch.column(0):
+                    own.append(np.array([numbers.get(word, RARE) for word in words_of(text.as_py())], np.int32))
+                    size += len(own[-1])
+                    if size > TASK_TOKENS:
+                        flush()
+                        size = 0
+            if own:
+                flush()
+            for start in range(0, len(trained), SENT_ROWS):
+                part = slice(start, start + SENT_ROWS)
+                if trained[part].any():
+                    change = (model.weights[part] - before[part]).astype(np.float16)
+                    columns = [[start], [change.tobytes()], [trained[part].tobytes()]]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["start", "change", "trained"])
+
+        def add(changes: pa.Table) -> pa.Table:
+            total, weight = 0.0, 0.0
+            for change, trained in zip(changes["change"], changes["trained"]):
+                own = np.frombuffer(trained.as_py(), np.float32)[:, None]
+                total = total + own * np.frombuffer(change.as_py(), np.float16).reshape(-1, SIZE + 1)
+                weight = weight + own
+            mean = (total / np.maximum(weight, 1e-9)).astype(np.float16)
+            return pa.table({"start": changes["start"][:1], "change": pa.array([mean.tobytes()])})
+
+        part = texts.where(F.pmod(F.xxhash64("doc_id") + round_, F.lit(rounds)) < passes).select("text")
+        changes = part.coalesce(tasks).mapInArrow(learn, "start long, change binary, trained binary")
+        for row in changes.groupBy("start").applyInArrow(add, "start long, change binary").toLocalIterator():
+            change = np.frombuffer(row["change"], np.float16).reshape(-1, SIZE + 1)
+            model.weights[row["start"] : row["start"] + len(change)] += change
+    return model
 
 
 def held_out() -> Column:
@@ -163,20 +233,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = spark.read.parquet(path)
 
     distinct = counts.where("once AND total > 0")
-    top = [(bytes(r["word"]), r["total"]) for r in distinct.orderBy(F.desc("total"), "word").limit(FREQUENT).collect()]
-    frequent = [word for word, _ in top]
-    shared = distinct.where(~F.col("word").isin(frequent)) if frequent else distinct
+    often = distinct.where(F.col("total") >= LEAST_COUNT).select("word", "total").orderBy(F.desc("total"), "word").toArrow()
+    vocabulary = often["word"].to_pylist()
+    rare_words, rare_tokens = distinct.where(F.col("total") < LEAST_COUNT).agg(F.count("*"), F.sum("total")).first()
+    rare_tokens = rare_tokens or 0
     training = docs.where(~held_out())
     ends = training.count()
-    class_words, class_tokens = np.zeros((2, CLASSES))
-    for row in shared.groupBy(ending_class("word").alias("class")).agg(F.count("*"), F.sum("total")).collect():
-        class_words[row[0]], class_tokens[row[0]] = row[1], row[2]
-    tokens = int(class_tokens.sum()) + sum(n for _, n in top) + ends
-    vocabulary = int(class_words.sum()) + len(top) + (ends > 0)
-    seen = class_triples(training, frequent).orderBy("triple").toPandas()
-    steps = train_class_model(seen["triple"].to_numpy(np.int64), seen["n"].to_numpy(np.int64)) / np.log(10)
-    base_rest = np.log10(tokens + SMOOTHING * (vocabulary + 1))
-    class_rest = np.log10(class_tokens + SMOOTHING * (class_words + 1))
+    symbol_counts = np.concatenate(([rare_tokens, ends], often["total"].to_numpy()))
+    tokens = int(symbol_counts.sum())
+    model = train_word_model(training, vocabulary, symbol_counts)
+    base_rest = np.log10(tokens + SMOOTHING * (rare_words + len(vocabulary) + (ends > 0) + 1))
+    rare_rest = np.log10(rare_tokens + SMOOTHING * (rare_words + 1))
 
     def score(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
         numbering: dict[bytes, int] = {}
@@ -190,16 +257,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 np.add.at(totals, own, 1)
         at = [numbering[word] for word in elsewhere["word"].to_pylist()]
         totals[at] = elsewhere["total"].to_numpy()
-        known = WordClasses(frequent)
-        classes = np.array([known[word] for word in numbering], np.int64)
+        known = {word: number for number, word in enumerate(vocabulary, END + 1)}
+        symbols = np.array([known.get(word, RARE) for word in numbering], np.int32)
         seen = np.log10(totals + SMOOTHING)
-        within = np.where(classes > ENDINGS, 0.0, seen - class_rest[classes])
+        within = np.where(symbols == RARE, seen - rare_rest, 0.0)
+        steps = model.log_probabilities(*steps_of([symbols[own] for own in numbers])) / np.log(10)
+        by_text = np.add.reduceat(steps, np.cumsum([0] + [len(own) + 1 for own in numbers[:-1]])) if numbers else []
         rows = []
-        for doc, (doc_id, held) in zip(numbers, zip(texts["doc_id"].to_pylist(), texts["held_out"].to_pylist())):
-            path = np.concatenate(([END, END], classes[doc], [END]))
-            model = steps[path[:-2], path[1:-1], path[2:]].sum() + within[doc].sum()
+        for doc, doc_id, held, path in zip(numbers, texts["doc_id"].to_pylist(), texts["held_out"].to_pylist(), by_text):
+            score = path + within[doc].sum()
             base = seen[doc].sum() + np.log10(ends + SMOOTHING) - (len(doc) + 1) * base_rest
-            rows.append((doc_id, held, len(doc) + 1, int((totals[doc] > 0).sum()) + (ends > 0), tokens, float(base), float(model)))
+            rows.append((doc_id, held, len(doc) + 1, int((totals[doc] > 0).sum()) + (ends > 0), tokens, float(base), float(score)))
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         return pa.table([pa.array(column) for column in zip(*rows)], names=names) if rows else None
 

@@ -116,14 +116,25 @@ def test_perfect_hash_is_minimal():
 
 
 def test_language_model_is_normalised_and_beats_word_counts(prose, odd_docs):
-    table = language_model.train_class_model(np.array([5, 70]), np.array([3, 1]), steps=20)
-    assert np.allclose(np.exp(table).sum(axis=2), 1)
+    model = language_model.WordModel(np.arange(90, 0, -1))
+    model.learn(*np.random.default_rng(1).integers(0, 90, (3, 5000)), rate=0.1, seed=1)
+    for first, second in ((1, 1), (5, 70)):
+        steps = model.log_probabilities(np.full(90, first), np.full(90, second), np.arange(90))
+        assert np.exp(steps).sum() == pytest.approx(1, abs=1e-4)
     scores = language_model.score_documents(prose).where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert scores[1] > scores[0]
     rows = {row.doc_id: row for row in language_model.score_documents(odd_docs).collect()}
     assert rows[0].n_tokens == rows[1].n_tokens == 1
 
 
+def test_language_model_learns_what_follows_each_word(spark):
+    ring = [f"w{n}" for n in range(200)] * 2  # made-up words that always follow each other in this order
+    rows = [(i, " ".join(ring[i % 200 : i % 200 + 60])) for i in range(1000)]
+    scores = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    totals = scores.where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert totals[1] > 0.5 * totals[0]
+
+
 def test_contamination_equals_brute_force(prose, data_root):
     items = contamination.benchmark(prose.sparkSession, f"{data_root}/sf0.001")
 
