@@ -261,6 +261,16 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def keep_one_without_words(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, where texts without a word count as copies: only the smallest id of them stays.
+
+    Null texts and rows without id stay too.
+    """
+    wordless = ~F.col("text").rlike(r"[^ \t\n\x0B\f\r]")
+    first = docs.where(wordless).agg(F.min("doc_id")).first()[0]
+    return docs.where(F.coalesce(~wordless | (F.col("doc_id") == F.lit(first)), F.lit(True)))
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return group_near_duplicates(documents(spark, tables_dir))

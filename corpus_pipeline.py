@@ -24,8 +24,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep one document of each group of near copies, and one of all that have no words left."""
+    return near_duplicates.keep_one_of_each(near_duplicates.keep_one_without_words(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

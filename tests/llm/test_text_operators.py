@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aistrail.llm import (
     components, contamination, credentials, language, language_model, lines, near_duplicates, personal_data, pieces,
     quality, tokens,
@@ -244,6 +245,16 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
 
+def test_copies_emptied_of_their_lines_are_dropped(spark):
+    rows = [(i, "one line that every copy holds\nand another long line") for i in range(5, 25)]
+    rows += [(1, None), (2, "own words of this text"), (None, "")]
+    docs = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, bool(row.text)) for row in kept) == [
+        (0, False), (1, False), (2, True), (5, True), (6, False)
+    ]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 120)]
     found = components.components(spark.createDataFrame(edges, "x long, y long")).collect()
