@@ -172,11 +172,25 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def tiles(buckets: DataFrame) -> DataFrame:
+    """Every document of a bucket once per tile it is compared in: ``tile``, ``group``, ``doc_id`` and ``root``.
+
+    A bucket's documents are dealt into parts, and every two parts meet in a tile.  Groups hold a few tiles each, however
+    large a bucket is, as their number follows the rows that enter the tiles.
+    """
+    parts = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
+    rows = parts.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
+    dealt = buckets.join(parts.drop("n"), "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    tile = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
+    group = F.pmod(tile, F.lit(rows // (4 * TILE_ROWS) + 1))
+    return dealt.select(tile.alias("tile"), group.alias("group"), "doc_id", "root")
+
+
 def similar_across_classes(buckets: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """All similar pairs (``a``, ``b``) of documents that share a bucket but no class yet (``root``).
 
-    A bucket's documents are dealt into parts, and every two parts meet in a tile of bounded size, where all pairs are
-    compared at once; only similar ones leave it.  Small tiles are worked off many at a time.
+    All pairs of a tile are compared at once, and only similar ones leave it.  Small tiles are worked off many at a time.
     """
 
     def compare(tiles: pa.Table) -> pa.Table:
@@ -194,13 +208,7 @@ def similar_across_classes(buckets: DataFrame, sets: DataFrame, least: float) ->
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    parts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
-    dealt = buckets.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    tile = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("tile")
-    dealt = dealt.select(tile, "doc_id", "root").join(sets, "doc_id")
-    groups = F.pmod(F.col("tile"), F.lit(buckets.count() // (4 * TILE_ROWS) + 1)).alias("group")
-    return dealt.withColumn("group", groups).groupBy("group").applyInArrow(compare, "a long, b long").distinct()
+    return tiles(buckets).join(sets, "doc_id").groupBy("group").applyInArrow(compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:

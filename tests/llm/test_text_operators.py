@@ -245,6 +245,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
 
+def test_groups_of_tiles_stay_small_in_a_large_bucket(spark):
+    buckets = spark.range(20_000).selectExpr("1L AS bucket", "id AS doc_id", "id AS root")
+    dealt = near_duplicates.tiles(buckets)
+    largest = dealt.groupBy("group").count().agg(F.max("count")).first()[0]
+    assert dealt.count() == 50 * 20_000 and largest < 16 * near_duplicates.TILE_ROWS
+
+
 def test_copies_emptied_of_their_lines_are_dropped(spark):
     rows = [(i, "one line that every copy holds\nand another long line") for i in range(5, 25)]
     rows += [(1, None), (2, "own words of this text"), (None, "")]
