@@ -49,6 +49,15 @@ def test_personal_data_spans_and_checksums(spark):
     assert [x.score for x in found["found"]][0] == pytest.approx(1.0)  # "mail" stands before it
 
 
+def test_bank_accounts_end_before_the_next_word(spark):
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"  # the public specimen numbers
+    texts = [f"{german} BIC COBADEFFXXX", f"{german} 2024-01-05", f"{british} A note", f"{german} {german}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        found = [texts[row.doc_id][x.start : x.end] for x in row.found if personal_data.KINDS[x.kind].name == "iban"]
+        assert found == [[german], [german], [british], [german, german]][row.doc_id]
+
+
 def test_very_long_runs_do_not_break_the_patterns(spark):
     text = "1" * 50_000 + " " + "1.2" * 20_000 + "a" * 50_000 + "@" + "b." * 20_000
     row = personal_data.summarise(
