@@ -116,9 +116,15 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, whose text has a language; those without a single letter go."""
-    identify = language_column(learn_profiles(docs.where(~held_out())))
-    return docs.where(identify("text")["lang_pred"] != UNKNOWN)
+    """The documents, all columns, whose text has a language; those without a single letter go.
+
+    With no labelled row to learn from, every text with a letter stays.
+    """
+    profiles = learn_profiles(docs.where(~held_out() & (F.col("lang") != UNKNOWN)))
+    if not profiles:
+        has_letter = text_column(lambda: lambda text: (any(map(str.isalpha, text)),), "found boolean")
+        return docs.where(has_letter("text")["found"])
+    return docs.where(language_column(profiles)("text")["lang_pred"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

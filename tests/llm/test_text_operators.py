@@ -180,6 +180,13 @@ def test_language_on_held_out_documents(prose, odd_docs):
     assert language.identify_languages(odd_docs.limit(0)).count() == 0
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "漢字", None)]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(*row[:2], label) for row in rows], "doc_id long, text string, lang string")
+        assert {row.doc_id for row in language.keep_identified(docs).collect()} == {1, 4}
+
+
 def test_repeated_words_equal_brute_force():
     rng = np.random.default_rng(5)
     for size in (0, 7, 8, 9, 60, 300):
