@@ -1,4 +1,4 @@
-"""Exact token counts at every word boundary of a text, to answer budget questions without encoding again."""
+"""Exact token counts of a text's prefixes, to answer budget questions without encoding the text again."""
 
 from __future__ import annotations
 
@@ -25,18 +25,24 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in printing} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def prefix_counter(vocabulary: bytes) -> Callable[[str], list[int]]:
-    """A function giving the number of tokens in every prefix of a text that ends with a word.
-
-    The count of a prefix is the count of the prefix one word shorter plus the last word's tokens.  This holds
-    for vocabularies of lower-case words whose tokens never cross white space.  Distinct words are encoded once.
-    """
+def load_tokenizer(vocabulary: bytes):
+    """The library's tokenizer, set to encode texts of any length."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def prefix_counter(vocabulary: bytes) -> Callable[[str], list[int]]:
+    """A function giving the number of tokens in every prefix of a text that ends with a word.
+
+    The count of a prefix is the count of the prefix one word shorter plus the last word's tokens.  This holds
+    for vocabularies of lower-case words whose tokens never cross white space.  Distinct words are encoded once.
+    """
+    tokenizer = load_tokenizer(vocabulary)
     letters, merge = byte_letters(), tokenizer.model.tokenize
 
     def word_tokens(word: str) -> int:
@@ -48,10 +54,24 @@ def prefix_counter(vocabulary: bytes) -> Callable[[str], list[int]]:
     return lambda text: list(accumulate(memory.results(WORD.findall(text))))
 
 
-def word_end(text: str, number: int) -> int:
-    """Where the text's first ``number`` words end, in code points."""
-    end = 0
-    for _, match in zip(range(number), WORD.finditer(text)):
+def fitting_part(tokenizer, word: str, most: int) -> int:
+    """How many characters of a word of more than ``most`` tokens its first ``most`` tokens cover.
+
+    A character whose bytes are spread over several tokens counts only with all of them.
+    """
+    end = tokenizer.encode(word, add_special_tokens=False).offsets[most][0]
+    while end and len(tokenizer.encode(word[:end], add_special_tokens=False)) > most:
+        end -= 1
+    return end
+
+
+def fitting_end(tokenizer, text: str, counts: list[int], limit: int) -> int:
+    """Where the prefix within ``limit`` tokens ends, in code points, in a text that has more."""
+    number, end = bisect_right(counts, limit), 0
+    for place, match in enumerate(WORD.finditer(text)):
+        if place == number:
+            part = fitting_part(tokenizer, match[0], limit - (counts[number - 1] if number else 0))
+            return match.start() + part if part else end
         end = match.end()
     return end
 
@@ -59,18 +79,18 @@ def word_end(text: str, number: int) -> int:
 def count_tokens(docs: DataFrame, vocabulary: bytes, limit: int = TOKEN_LIMIT) -> DataFrame:
     """One row per document: bytes, tokens, whether they exceed ``limit``, and the longest prefix that does not.
 
-    ``fitting_chars`` is the length in code points of the longest run of whole words from the start of the text
-    that stays within the limit.  A null text counts as empty: no bytes, no tokens.  Repeated rows give
+    ``fitting_chars`` is the length in code points of the text's first tokens up to the limit; it may end inside a word,
+    so texts without white space are cut like others.  A null text counts as empty: no bytes, no tokens.  Repeated rows give
     repeated results; other columns are ignored.
     """
 
     def setup():
-        counter = prefix_counter(vocabulary)
+        counter, tokenizer = prefix_counter(vocabulary), load_tokenizer(vocabulary)
 
         def row(text: str) -> tuple:
             counts = counter(text)
             total = counts[-1] if counts else 0
-            fits = len(text) if total <= limit else word_end(text, bisect_right(counts, limit))
+            fits = len(text) if total <= limit else fitting_end(tokenizer, text, counts, limit)
             return len(text.encode()), total, total > limit, fits
 
         return row

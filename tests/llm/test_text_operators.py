@@ -101,6 +101,18 @@ def test_token_counts_equal_the_library(prose, odd_docs):
         assert row.over_limit == (row.n_tokens > 10)
 
 
+def test_long_texts_without_spaces_fit_in_part(spark):
+    from tokenizers import Tokenizer
+
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    whole = Tokenizer.from_buffer(vocabulary)
+    texts = ["吾輩は猫である。名前はまだ無い。" * 50, "two words " + "Zm9vYmFyIGJheg" * 60, "é👩‍👩‍👧漢" * 80]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in tokens.count_tokens(docs, vocabulary, limit=100).collect():
+        fitting = whole.encode(texts[row.doc_id][: row.fitting_chars], add_special_tokens=False)
+        assert row.over_limit and 95 <= len(fitting) <= 100
+
+
 def test_repeated_lines_equal_brute_force(prose, odd_docs):
     texts = texts_of(prose) | {10_000: "One shared LINE here \nown", 10_001: "\tone shared line here\nshort\nown text too"}
     docs = prose.sparkSession.createDataFrame(list(texts.items()), "doc_id long, text string")
