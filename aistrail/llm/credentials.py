@@ -27,10 +27,11 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
-# Strings that look random but are no secrets: no digit or no letter at all, record ids, documentation
+# Strings that look random but are no secrets: words joined by separators or capitals, record ids, documentation
 # placeholders, and runs of the alphabet.
+_WORD = r"(?:[a-z]*+(?:[A-Z][a-z]++)++|[A-Z]?[a-z]++|[A-Z]++)"
 ALLOWED = (
-    re.compile(r"[^0-9]+|[^A-Za-z]+"),
+    re.compile(rf"[+/_=-]*+(?:{_WORD}[+/_=-]++)++{_WORD}?|[a-z]*+(?:[A-Z][a-z]++)++"),
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
     re.compile(r".*(example|placeholder|changeme|abcdefgh|01234567|12345678).*", re.IGNORECASE),
 )

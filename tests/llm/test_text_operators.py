@@ -86,6 +86,13 @@ def test_secret_kinds_and_allow_list():
     assert not credentials.looks_random("EXAMPLE" + made_up)
 
 
+def test_random_strings_of_one_kind_are_secrets():
+    for made_up in ("qWzXvKpLmRtYbNcHsGdJ", "wkzqjxvbtmpfhyrgcdnl", "79302846159837402615"):  # made-up keys
+        assert credentials.looks_random(made_up)
+    for name in ("src/main/python/some_long-file", "getElementsByClassNameAndTag", "MAXIMUM_BUFFER_LENGTH_PX"):
+        assert not credentials.looks_random(name)
+
+
 def test_token_counts_equal_the_library(prose, odd_docs):
     from tokenizers import Tokenizer
 
