@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aistrail.config import scratch_path
+
 
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its files give fewer splits than that.
@@ -31,3 +33,10 @@ def read_table(spark: SparkSession, tables: str | DataFrame, name: str, spread:
     df = spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
     wanted = spark.conf.get("spark.aistrail.spreadSmallScans", "false") == "true"
     return spread_input(df) if spread and wanted else df
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder and read again: computed once, and safe when executors are lost."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
