@@ -38,5 +38,5 @@ def read_table(spark: SparkSession, tables: str | DataFrame, name: str, spread:
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared folder and read again: computed once, and safe when executors are lost."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
