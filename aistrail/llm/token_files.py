@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aistrail.config import scratch_path
-from aistrail.llm.text import WordMemory, documents, text_column, tokenizer_file
-from aistrail.llm.tokens import load_tokenizer
+from aistrail.llm.text import documents, text_column, tokenizer_file
+from aistrail.llm.tokens import byte_letters, load_tokenizer
 from aistrail.operators.joins import join_small
 from aistrail.sources.tables import stored
 
@@ -29,6 +29,9 @@ BLOCK_TOKENS = 1_000_000
 # White space in byte-level vocabularies' sense (the Unicode property); no token reaches across the start of a run of it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# A piece of common Latin letters, perhaps with one mark after them, is split no further before its parts are merged.
+PLAIN_PIECE = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+MOST_PIECES = 300_000
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # of four numbers, for every control byte
 
 
@@ -54,17 +57,32 @@ def id_width(vocabulary: bytes) -> str:
     return "<u2" if load_tokenizer(vocabulary).get_vocab_size() <= 2**16 else "<u4"
 
 
+class PieceIds(dict):
+    """The ids of each distinct piece as bytes, encoded when first met; starts anew when it holds too many."""
+
+    def __init__(self, vocabulary: bytes, width: str):
+        super().__init__()
+        self.tokenizer, self.width, self.letters = load_tokenizer(vocabulary), width, byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= MOST_PIECES:
+            self.clear()
+        if plain := PLAIN_PIECE.fullmatch(piece):
+            merge = self.tokenizer.model.tokenize
+            words = (part.encode().decode("latin-1").translate(self.letters) for part in plain.groups() if part)
+            ids = [token.id for word in words for token in merge(word)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = found = np.array(ids, self.width).tobytes()
+        return found
+
+
 def encode_documents(docs: DataFrame, vocabulary: bytes, end_id: int, width: str) -> DataFrame:
     """``doc_id`` and ``tokens``, the ids of the text and the end id, each as a number of this width."""
 
     def setup():
-        tokenizer, end = load_tokenizer(vocabulary), np.array([end_id], width).tobytes()
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            return [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
-
-        memory = WordMemory(encode)
-        return lambda text: (b"".join([*memory.results(PIECE.findall(text)), end]),)
+        ids, end = PieceIds(vocabulary, width), np.array([end_id], width).tobytes()
+        return lambda text: (b"".join([*map(ids.__getitem__, PIECE.findall(text)), end]),)
 
     tokens = text_column(setup, "tokens binary")
     return docs.select("doc_id", tokens("text").alias("encoded")).select("doc_id", "encoded.tokens")
@@ -118,7 +136,8 @@ def packed_blocks(encoded: DataFrame, ranks: np.ndarray, width: str) -> DataFram
         if waiting:
             yield block()
 
-    in_order = encoded.repartitionByRange("doc_id", "tokens").sortWithinPartitions("doc_id", "tokens")
+    order = [F.col("doc_id"), F.xxhash64("tokens")]  # short keys, since Spark samples them to find the ranges
+    in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = in_order.select(F.spark_partition_id().alias("part"), "doc_id", "tokens")
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(pack, f"part int, start long, doc_ids array<{id_type}>, lengths array<long>, control binary, data binary")
@@ -136,7 +155,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes, end_id: i
     ids = ranked_ids(encoded, width)
     ranks = np.zeros(max(ids, default=0) + 1, np.uint32)
     ranks[ids] = np.arange(len(ids))
-    packed_blocks(encoded, ranks, width).write.parquet(f"{folder}/blocks")
+    packed_blocks(encoded, ranks, width).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     spark.createDataFrame([(ids,)], "ids array<int>").write.parquet(f"{folder}/ranks")
     parts = spark.read.parquet(f"{folder}/blocks").select("part", F.expr("aggregate(lengths, 0L, (a, b) -> a + b)").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # a row per part

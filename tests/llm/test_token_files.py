@@ -25,13 +25,15 @@ def test_numbers_survive_packing():
         assert (token_files.unpack_numbers(control, data, count) == numbers).all()
 
 
-def test_pieces_encode_like_whole_texts(vocabulary):
+def test_pieces_encode_like_whole_texts(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_PIECES", 100)
     tokenizer, draw = load_tokenizer(vocabulary), random.Random(3)
-    parts = [*"ab1'!. \n\t\r", "\xa0", "　", "\x1c", "\x85", "​", "é", "漢", "<|endoftext|>", "'s", "  "]
+    ids = token_files.PieceIds(vocabulary, "<u4")
+    parts = ["Größe", " word", ", ", *"ab1'!. \n\t\r", "\xa0", "　", "\x1c", "\x85", "​", "é", "漢", "<|endoftext|>", "'s", "  "]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
-        pieces = tokenizer.encode_batch(token_files.PIECE.findall(text), add_special_tokens=False)
-        assert [n for piece in pieces for n in piece.ids] == tokenizer.encode(text, add_special_tokens=False).ids
+        found = b"".join(ids[piece] for piece in token_files.PIECE.findall(text))
+        assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_documents_come_back_in_order(spark, vocabulary, tmp_path, monkeypatch):
