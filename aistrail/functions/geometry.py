@@ -1,6 +1,6 @@
-"""Planar geometry on raw degrees (x = longitude, y = latitude).
+"""Planar geometry on raw degrees (x = longitude, y = latitude), and distances on the sphere.
 
-Each function is the same arithmetic, in the same operation order, as the
+Each planar function is the same arithmetic, in the same operation order, as the
 numpy kernels in ``aistrail.operators.kernels``, so a point's fate at a
 threshold does not depend on which engine measured it.
 """
@@ -47,3 +47,11 @@ def sync_distance(
     xs = xa + (xb - xa) * r
     ys = ya + (yb - ya) * r
     return F.when(tb != ta, segment_length(xs, ys, x, y))
+
+
+def nautical_miles(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """Great-circle distance on a sphere where one minute of arc is one nautical mile; 0 for the same place."""
+    up, across = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
+    part = up * up + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across * across
+    miles = 60 * F.degrees(2 * F.asin(F.least(F.lit(1.0), F.sqrt(part))))
+    return F.when(miles > 1e-7, miles).otherwise(0.0)  # less is rounding, as between longitudes 180 and -180
