@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,20 @@ from aistrail.operators.bbox import BBox
 from aistrail.operators.csvlines import body_with_header
 
 
-def classify_box_rows(lines: DataFrame, box: BBox, lon_name: str = "LON", lat_name: str = "LAT") -> DataFrame:
-    """Body rows the filter reads, each marked ``kept`` or ``skipped``.
+def classify_box_rows(lines: DataFrame, box: BBox, lon_name: str = "LON", lat_name: str = "LAT",
+                      keys: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Body rows the filter reads, each marked ``kept`` or ``skipped``; ``keys`` identify a file.
 
     Rows read are non-empty lines after the header that are not longer than
     the header.  A row is kept when both coordinates are numbers inside the
     box; skipped when either is not a usable number (every row of a file
     whose header lacks either column).  Rows outside the box are neither.
     """
-    b = body_with_header(lines).where(F.size("fields") <= F.col("header_count"))
+    b = body_with_header(lines, keys=keys).where(F.size("fields") <= F.col("header_count"))
     lon = parse_double(field_by_name(F.col("fields"), F.col("header_names"), lon_name))
     lat = parse_double(field_by_name(F.col("fields"), F.col("header_names"), lat_name))
     return b.select(
-        "file_path", "line_no", "line",
+        *keys, "line_no", "line",
         (lon.isNotNull() & lat.isNotNull() & box.contains(lon, lat)).alias("kept"),
         (lon.isNull() | lat.isNull()).alias("skipped"),
     )

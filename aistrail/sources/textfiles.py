@@ -19,7 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aistrail.config import path_exists
 from aistrail.operators.joins import join_small
+from aistrail.sources.archives import archive_records
+from aistrail.sources.tables import stored
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None,
@@ -54,3 +57,25 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], glob: str | None
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
         "line",
     )
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of all files that can be read, and ``file_path`` and ``error`` of those that cannot.
+
+    A missing file or a damaged Zstandard file (``.csv.zst``) is an error of its own and gives no lines; the others are
+    read all the same.
+    """
+    found = [path for path in paths if path_exists(spark, path)]
+    errors = [(path, "file not found") for path in paths if path not in found]
+    packed = [path for path in found if path.endswith(".csv.zst")]
+    plain = [path for path in found if path not in packed]
+    unreadable = spark.createDataFrame(errors, "file_path string, error string")
+    lines = spark.createDataFrame([], "file_path string, line_no long, line string")
+    if plain:
+        lines = lines.union(read_lines(spark, plain))
+    if packed:
+        records = archive_records(spark.read.format("binaryFile").load(packed)).withColumnRenamed("path", "file_path")
+        records = stored(records, "unpacked-files")
+        lines = lines.union(records.where("line_no IS NOT NULL").select("file_path", "line_no", "line"))
+        unreadable = unreadable.union(records.where("status = 'failed'").select("file_path", "error"))
+    return lines, unreadable
