@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aistrail.functions.geometry import nautical_miles
 from aistrail.operators.joins import join_small
+from aistrail.sources.tables import stored
 
 PART_ROWS = 5_000
 HOUR = 3600
@@ -51,7 +52,7 @@ def contact_pairs(reports: DataFrame, miles: float, seconds: int, part_rows: int
     epoch seconds) and ``miles``.
     """
     degrees, slot_seconds, cell = 2 * miles / 60, 2 * seconds, ["slot", "row", "column"]
-    points = reports.select("mmsi", F.unix_seconds("ts").alias("t"), "lon", "lat").distinct()
+    points = stored(reports.select("mmsi", F.unix_seconds("ts").alias("t"), "lon", "lat").distinct(), "encounter-reports")
 
     row = F.floor(F.col("lat") / degrees)
     columns = _columns_in(row, degrees)
@@ -64,6 +65,7 @@ def contact_pairs(reports: DataFrame, miles: float, seconds: int, part_rows: int
     near = near.select("slot", "cell.row", "cell.column", *(F.col(name).alias(f"{name}_b") for name in points.columns))
 
     busy = own.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts")).where("parts > 1")
+    busy = stored(busy, "busy-cells")
     parts = F.coalesce("parts", F.lit(1))
     own = join_small(own, busy, cell, "left").withColumn("part", F.pmod(F.xxhash64("mmsi", "t"), parts)).drop("parts")
     near = join_small(near, busy, cell, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))

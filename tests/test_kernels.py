@@ -209,3 +209,16 @@ def test_vw_masks_for_several_thresholds_equal_separate_runs(points):
     ths = [0.0, 1 / 64, 1 / 16, 0.5]
     for th, mask in zip(ths, K.visvalingam_whyatt_multi(x, y, ths)):
         assert kept(mask) == naive_vw(x, y, th)
+
+
+def test_a_known_path_changes_no_distance():
+    """Steps on a coarse lattice give many ties and repeated points."""
+    draw = np.random.default_rng(11)
+    for _ in range(300):
+        n = int(draw.integers(2, 50))
+        x, y = draw.integers(-1, 2, (2, n)).cumsum(axis=1) / 4.0
+        keep = draw.random(n) < draw.random()
+        keep[[0, -1]] = True
+        costs = K.matching_costs(x, y, keep)
+        assert K.frechet(x, y, x[keep], y[keep], costs.max()) == K.frechet(x, y, x[keep], y[keep])
+        assert K.dtw_exact(x, y, x[keep], y[keep], np.cumsum(costs)[-1]) == K.dtw_exact(x, y, x[keep], y[keep])
