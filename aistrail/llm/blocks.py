@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aistrail.operators.numbering import unused_name
+
 
 def with_block(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, str]:
     """The documents with a block number that depends on their id alone, and the new column's name.
 
     There are as many blocks as the texts fill at ``block_bytes`` each, so blocks stay small at any corpus size.
     """
-    name = "block"
-    while name in docs.columns:
-        name += "_"
+    name = unused_name(docs, "block")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return docs.withColumn(name, F.pmod(F.xxhash64("doc_id"), F.lit(total // block_bytes + 1)).cast("int")), name

@@ -8,39 +8,50 @@ hashes; whatever they hit is then compared shingle by shingle.  Everything is a
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aistrail.config import scratch_path
 from aistrail.llm.text import documents
+from aistrail.sources.tables import stored
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 
 
-def shingles(text: str) -> Column:
-    """Hashes of all runs of five words of a text column, in order; words are lower-case letters and digits.
+def with_words(text: str, result: Callable[[Column], Column]) -> Column:
+    """``result`` of the words of a text column; words are lower-case letters and digits.
 
     The words are bound to a name by a one-element array, so that no rewrite of the plan splits the text again
     for each shingle.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    return F.get(F.transform(F.array(words), result), 0)
+
+
+def run_hashes(words: Column, length: int) -> Column:
+    """Hashes of all runs of so many words, in order."""
+    last = F.size(words) - length
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(length))))
+    return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def shingles(text: str, lengths: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    """Hashes of all runs of five words of a text column, or of each of the given lengths."""
+    return with_words(text, lambda words: F.concat(*(run_hashes(words, length) for length in lengths))).alias("shingles")
 
-    def hashes(words: Column) -> Column:
-        last = F.size(words) - SHINGLE_WORDS
-        runs = F.transform(
-            F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(SHINGLE_WORDS)))
-        )
-        return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
 
-    return F.get(F.transform(F.array(words), hashes), 0).alias("shingles")
+def item_shingles(text: str) -> Column:
+    """Hashes of all runs of five words; a shorter text is one run as it is."""
 
+    def own(words: Column) -> Column:
+        found = run_hashes(words, SHINGLE_WORDS)
+        for length in range(1, SHINGLE_WORDS):
+            found = F.when(F.size(words) == length, run_hashes(words, length)).otherwise(found)
+        return found
 
-def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """The rows written to shared storage and read again: computed once, and of a size the planner knows."""
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+    return with_words(text, own).alias("shingles")
 
 
 def sketch_size(size: Column, least: float) -> Column:
@@ -55,23 +66,24 @@ def sketch_size(size: Column, least: float) -> Column:
 def find_contamination(docs: DataFrame, items: DataFrame, least: float = LEAST_CONTAINMENT) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least the share ``least`` of shingles.
 
-    Returns ``doc_id``, ``item_id`` and ``containment``, one row a pair, also where rows repeat.  Texts that are
-    null or under five words hold nothing and are found nowhere; rows without id are left out.  Other columns are
-    ignored.
+    Returns ``doc_id``, ``item_id`` and ``containment``, one row a pair, also where rows repeat.  An item under five words
+    is found where a document has all its words in a row.  Texts that are null or have no word hold nothing and are found
+    nowhere; rows without id are left out.  Whole texts are searched, however long.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    items = items.where("item_id IS NOT NULL").select("item_id", shingles("text"))
+    sizes = items.select(with_words("text", F.size).alias("words")).where(f"words BETWEEN 1 AND {SHINGLE_WORDS - 1}").distinct()
+    lengths = [*(row["words"] for row in sizes.collect()), SHINGLE_WORDS]
+    items = items.where("item_id IS NOT NULL").select("item_id", item_shingles("text"))
     items = items.select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item")).where("size(item) > 0")
-    items = stored(spark, items.distinct(), "benchmark-items")
+    items = stored(items.distinct(), "benchmark-items")
 
     sketches = items.select("item_id", F.explode(F.slice("item", 1, sketch_size(F.size("item"), least))).alias("shingle"))
-    sketches = stored(spark, sketches, "benchmark-sketches")
-    held = docs.select("doc_id", F.explode_outer(shingles("text")).alias("shingle"))
+    sketches = stored(sketches, "benchmark-sketches")
+    held = docs.select("doc_id", F.explode_outer(shingles("text", lengths)).alias("shingle"))
     hits = held.join(sketches, "shingle").groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
-    hits = stored(spark, hits, "benchmark-hits")
+    hits = stored(hits, "benchmark-hits")
 
-    compared = docs.join(hits, "doc_id").select("doc_id", "items", shingles("text"))
+    compared = docs.join(hits, "doc_id").select("doc_id", "items", shingles("text", lengths))
     compared = compared.select("doc_id", "shingles", F.explode_outer("items").alias("item_id")).join(items, "item_id")
     share = F.size(F.array_intersect("item", "shingles")) / F.size("item")
     pairs = compared.select("doc_id", "item_id", share.alias("containment")).where(F.col("containment") >= least)

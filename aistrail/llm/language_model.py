@@ -1,31 +1,34 @@
 """Score texts with a log-bilinear language model.
 
-Every word seen often enough has vectors of its own, so the vocabulary grows with the corpus; rarer words share one
-symbol, and the end of a text has its own.  The model predicts the next symbol from the two before it, in two levels:
+Every word seen often enough has vectors of its own, up to a number that keeps the model in a task's memory; rarer words
+share one symbol, and the end of a text has its own.  The model predicts the next symbol from the two before it, in two levels:
 first its class, then the symbol within the class.  A rare word has its share of the rare words' corpus counts.  All
 parts are normalised, so scores are true log-probabilities.  Training is noise-contrastive estimation over all training
 texts: tasks learn from their own texts at the same time, and their changes are averaged after every round.
+
+Texts are never shuffled.  Tasks send word counts, changes to the model, and the rare words of each text, whose counts are
+looked up by a join.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aistrail.config import scratch_path
-from aistrail.llm.blocks import with_block
 from aistrail.llm.text import documents
+from aistrail.sources.tables import stored
 
 SMOOTHING = 0.1
-BLOCK_BYTES = 24_000_000
-LEAST_COUNT = 10
+LEAST_COUNT, MOST_WORDS = 10, 200_000
 RARE, END = 0, 1
-SIZE, NOISE, BATCH, RATE = 24, 64, 1024, 0.1
-ROUNDS, MOST_PASSES, FEW_TOKENS, TASK_TOKENS = 4, 8, 4_000_000, 4_000_000
+SIZE, NOISE, BATCH, RATE = 16, 32, 1024, 0.1
+ROUNDS, MOST_PASSES, FEW_TOKENS, TASK_TOKENS = 4, 8, 4_000_000, 6_000_000
+SCORED_TOKENS, COUNTED_WORDS = 200_000, 300_000
 SENT_ROWS = 4096
 
 
@@ -194,87 +197,123 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
 
 
-def word_counts(blocked: DataFrame, block: str) -> DataFrame:
-    """Each block's distinct words with their count in training texts there (``own``) and everywhere (``total``).
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in the texts (``total``); tasks count before they send."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
+
+        def sent() -> pa.RecordBatch:
+            columns = [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["word", "uses"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(words_of(text.as_py()))
+                if len(found) > COUNTED_WORDS:
+                    yield sent()
+        yield sent()
+
+    rows = texts.select("text").mapInArrow(count, "word binary, uses long")
+    return rows.groupBy("word").agg(F.sum("uses").alias("total"))
+
 
-    ``once`` is true in one of a word's rows.
+def frequent_words(counts: DataFrame) -> tuple[int, pa.Table]:
+    """The least count of a word with vectors of its own, and these words by falling count.
+
+    The least count doubles until at most ``MOST_WORDS`` words reach it, so the model fits a task at any corpus size.
     """
+    least = LEAST_COUNT
+    while counts.where(F.col("total") >= least).count() > MOST_WORDS:
+        least *= 2
+    return least, counts.where(F.col("total") >= least).orderBy(F.desc("total"), "word").toArrow()
+
+
+def partly_scored(docs: DataFrame, model: WordModel, often: pa.Table) -> DataFrame:
+    """Per document what the model and the frequent words' counts say, and its rare words with their uses.
 
-    def count(texts: pa.Table) -> pa.Table:
-        numbering: dict[bytes, int] = {}
-        own = np.zeros(0, np.int64)
-        for text, held in zip(texts["text"], texts["held_out"].to_pylist()):
-            numbers = np.array([numbering.setdefault(word, len(numbering)) for word in words_of(text.as_py())], np.int64)
-            if len(own) < len(numbering):
-                own = np.concatenate((own, np.zeros(len(numbering) + len(own), np.int64)))
-            if not held:
-                np.add.at(own, numbers, 1)
-        words = pa.array(list(numbering), pa.binary())
-        block_column = pa.array(np.full(len(words), texts[block][0].as_py()), pa.int32())
-        return pa.table({"block": block_column, "word": words, "own": own[: len(words)]})
-
-    rows = blocked.groupBy(block).applyInArrow(count, "block int, word binary, own long")
-    same = Window.partitionBy("word")
-    once = F.row_number().over(same.orderBy("block")) == 1
-    return rows.select("*", F.sum("own").over(same).alias("total"), once.alias("once"))
+    ``steps`` is the model's log10 probability with all rare words as one symbol; ``seen`` adds up the logarithms of the
+    smoothed counts of the frequent words.
+    """
+    vocabulary = often["word"].to_pylist()
+    seen_of = np.concatenate(([0.0, 0.0], np.log10(often["total"].to_numpy() + SMOOTHING)))
+    schema = "doc_id {}, held_out boolean, words long, frequent long, steps double, seen double, rare array<struct<word: binary, uses: long>>"
+    names = ["doc_id", "held_out", "words", "frequent", "steps", "seen", "rare"]
+    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("uses", pa.int64())]))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {word: number for number, word in enumerate(vocabulary, END + 1)}
+        waiting: list[tuple] = []
+
+        def scored() -> pa.RecordBatch:
+            paths = [path for *_, path, _ in waiting]
+            steps = model.log_probabilities(*steps_of(paths)) / np.log(10)
+            by_text = np.add.reduceat(steps, np.cumsum([0] + [len(path) + 1 for path in paths[:-1]]))
+            rows = [
+                (doc_id, held, len(path), int((path != RARE).sum()), float(score), float(seen_of[path].sum()),
+                 [{"word": word, "uses": uses} for word, uses in rare.items()])
+                for (doc_id, held, path, rare), score in zip(waiting, by_text)
+            ]
+            waiting.clear()
+            columns = [pa.array(column) for column in list(zip(*rows))[:-1]]
+            columns[0] = columns[0].cast(id_type)
+            return pa.RecordBatch.from_arrays([*columns, pa.array([row[-1] for row in rows], rare_type)], names=names)
+
+        size = 0
+        for batch in batches:
+            id_type = batch.schema.field(0).type
+            for doc_id, held, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = words_of(text)
+                path = np.array([numbers.get(word, RARE) for word in words], np.int32)
+                waiting.append((doc_id, held, path, Counter(words[at] for at in np.flatnonzero(path == RARE))))
+                size += len(words) + 1
+                if size > SCORED_TOKENS:
+                    yield scored()
+                    size = 0
+        if waiting:
+            yield scored()
+
+    rows = docs.select("doc_id", held_out().alias("held_out"), "text")
+    return rows.mapInArrow(score, schema.format(dict(docs.dtypes)["doc_id"]))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its log10 probability under a smoothed word count and under the model.
 
     The end of a text counts as one more token, so a null or empty text has one.  ``n_known`` counts tokens seen
-    in training, ``train_tokens`` all training tokens.  With nothing to train on, every token is unknown.
-    Repeated rows count as often as they occur; other columns are ignored.
+    in training, ``train_tokens`` all training tokens.  With nothing to train on, every token is unknown.  A very long
+    text is scored as a whole.  Repeated rows count as often as they occur; other columns are ignored.
     """
-    spark = docs.sparkSession
-    blocked, block = with_block(docs.select("doc_id", "text", held_out().alias("held_out")), BLOCK_BYTES)
-    path = scratch_path(spark, "word-counts")
-    word_counts(blocked, block).write.parquet(path)
-    counts = spark.read.parquet(path)
-
-    distinct = counts.where("once AND total > 0")
-    often = distinct.where(F.col("total") >= LEAST_COUNT).select("word", "total").orderBy(F.desc("total"), "word").toArrow()
-    vocabulary = often["word"].to_pylist()
-    rare_words, rare_tokens = distinct.where(F.col("total") < LEAST_COUNT).agg(F.count("*"), F.sum("total")).first()
-    rare_tokens = rare_tokens or 0
     training = docs.where(~held_out())
+    counts = stored(word_counts(training), "word-counts")
+    least, often = frequent_words(counts)
+    rare = counts.where(F.col("total") < least)
+    rare_words, rare_tokens = rare.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
     ends = training.count()
     symbol_counts = np.concatenate(([rare_tokens, ends], often["total"].to_numpy()))
     tokens = int(symbol_counts.sum())
-    model = train_word_model(training, vocabulary, symbol_counts)
-    base_rest = np.log10(tokens + SMOOTHING * (rare_words + len(vocabulary) + (ends > 0) + 1))
-    rare_rest = np.log10(rare_tokens + SMOOTHING * (rare_words + 1))
-
-    def score(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        numbering: dict[bytes, int] = {}
-        numbers = [
-            np.array([numbering.setdefault(word, len(numbering)) for word in words_of(text.as_py())], np.int64)
-            for text in texts["text"]
-        ]
-        totals = np.zeros(len(numbering), np.int64)
-        for own, held in zip(numbers, texts["held_out"].to_pylist()):
-            if not held:
-                np.add.at(totals, own, 1)
-        at = [numbering[word] for word in elsewhere["word"].to_pylist()]
-        totals[at] = elsewhere["total"].to_numpy()
-        known = {word: number for number, word in enumerate(vocabulary, END + 1)}
-        symbols = np.array([known.get(word, RARE) for word in numbering], np.int32)
-        seen = np.log10(totals + SMOOTHING)
-        within = np.where(symbols == RARE, seen - rare_rest, 0.0)
-        steps = model.log_probabilities(*steps_of([symbols[own] for own in numbers])) / np.log(10)
-        by_text = np.add.reduceat(steps, np.cumsum([0] + [len(own) + 1 for own in numbers[:-1]])) if numbers else []
-        rows = []
-        for doc, doc_id, held, path in zip(numbers, texts["doc_id"].to_pylist(), texts["held_out"].to_pylist(), by_text):
-            score = path + within[doc].sum()
-            base = seen[doc].sum() + np.log10(ends + SMOOTHING) - (len(doc) + 1) * base_rest
-            rows.append((doc_id, held, len(doc) + 1, int((totals[doc] > 0).sum()) + (ends > 0), tokens, float(base), float(score)))
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.table([pa.array(column) for column in zip(*rows)], names=names) if rows else None
-
-    # A block counts its own words again, so only the words that other blocks hold too are sent to it.
-    elsewhere = counts.where("total <> own").select("block", "word", "total")
-    result = f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocked.groupBy(block).cogroup(elsewhere.groupBy("block")).applyInArrow(score, result)
+    model = train_word_model(training, often["word"].to_pylist(), symbol_counts)
+    base_rest = float(np.log10(tokens + SMOOTHING * (rare_words + len(often) + (ends > 0) + 1)))
+    rare_rest = float(np.log10(rare_tokens + SMOOTHING * (rare_words + 1)))
+    end_seen = float(np.log10(ends + SMOOTHING))
+
+    partly = partly_scored(docs, model, often).withColumn("row", F.monotonically_increasing_id())
+    partly = stored(partly, "partly-scored")
+    uses = partly.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.uses")
+    total = F.coalesce("total", F.lit(0))
+    of_rare = uses.join(rare, "word", "left").groupBy("row").agg(
+        F.sum(F.col("uses") * F.log10(total + SMOOTHING)).alias("rare_seen"),
+        F.sum(F.when(total > 0, F.col("uses")).otherwise(0)).alias("rare_known"),
+    )
+    rare_seen, rare_known = F.coalesce("rare_seen", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
+    n_rare, n_tokens = F.col("words") - F.col("frequent"), F.col("words") + 1
+    return partly.drop("rare").join(of_rare, "row", "left").select(
+        "doc_id", "held_out", n_tokens.alias("n_tokens"),
+        (F.col("frequent") + rare_known + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("seen") + rare_seen + end_seen - n_tokens * base_rest).alias("base_score"),
+        (F.col("steps") + rare_seen - n_rare * rare_rest).alias("score"),
+    )
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,9 +124,10 @@ def drop_repeated_lines(docs: DataFrame, counts: bool = False) -> DataFrame:
 
     Of each line of ten characters or more found in two documents or more, only the smallest ``doc_id`` keeps its
     copies; all other lines stay as they are.  All columns stay; with ``counts`` the columns ``n_lines`` (before)
-    and ``n_dropped`` are added.  A null text stays null and counts as one empty line.  Rows without id are left
+    and ``n_dropped`` are added, in place of any that have these names.  A null text stays null and counts as one empty line.  Rows without id are left
     alone.  Repeated rows of one document count as one and are treated alike.
     """
+    docs = docs.drop("n_lines", "n_dropped") if counts else docs
     blocked, block = with_block(docs, BLOCK_BYTES)
     place = docs.columns.index("text")
 

@@ -30,7 +30,7 @@ EMPTY = np.uint64(2**64 - 1)
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = number = xxhash.xxh3_64_intdigest(word)
         return number

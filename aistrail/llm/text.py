@@ -48,7 +48,7 @@ class WordMemory(dict):
     The bound only decides when a word is computed again, never what the result is.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], most_characters: int = 40_000_000):
+    def __init__(self, compute: Callable[[list[str]], list], most_characters: int = 20_000_000):
         super().__init__()
         self.compute, self.most_characters, self.characters = compute, most_characters, 0
 
@@ -60,3 +60,8 @@ class WordMemory(dict):
             self.update(zip(new, self.compute(new)))
             self.characters += sum(map(len, new)) + 50 * len(new)
         return list(map(self.__getitem__, words))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a thousand at a time, so that several text steps fit one executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")

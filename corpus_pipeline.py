@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aistrail.config import scratch_path
 from aistrail.llm import contamination, language, lines, near_duplicates, pieces
-from aistrail.llm.text import documents, tokenizer_file
+from aistrail.llm.text import documents, small_batches, tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
+    small_batches(spark)
     return language.keep_identified(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that another document keeps."""
+    """Drop lines that another document keeps; null and empty texts stay as they are."""
     return lines.drop_repeated_lines(docs)
 
 
@@ -29,12 +30,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
+    """Drop documents that hold an item of the benchmark table; null and empty texts hold none."""
     return contamination.remove_contaminated(docs, contamination.benchmark(spark, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, the bytes each piece came from, and the text they decode to."""
+    """Token ids of each document, the bytes each piece came from, and the text they decode to.
+
+    A null or empty text has the begin and end marks alone.
+    """
     return pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
 
 

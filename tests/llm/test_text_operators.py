@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -156,6 +157,24 @@ def test_language_model_is_normalised_and_beats_word_counts(prose, odd_docs):
     assert rows[0].n_tokens == rows[1].n_tokens == 1
 
 
+def test_base_scores_equal_plain_counting(spark, prose, monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_WORDS", 50)
+    monkeypatch.setattr(language_model, "COUNTED_WORDS", 1000)
+    texts = [(doc_id, [*(text or "").lower().split(), None]) for doc_id, text in texts_of(prose).items() if (text or "").isascii()]
+    counts = Counter(word for doc_id, words in texts if zlib.crc32(str(doc_id).encode()) % 10 for word in words)
+    rest = math.log10(counts.total() + 0.1 * (len(counts) + 1))
+    expected = {doc_id: (len(words), sum(counts[word] > 0 for word in words), sum(math.log10(counts[word] + 0.1) - rest for word in words))
+                for doc_id, words in texts}
+    docs = prose.join(spark.createDataFrame([(doc_id,) for doc_id in expected], "doc_id long"), "doc_id", "left_semi")
+    for row in language_model.score_documents(docs).collect():
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (*expected[row.doc_id][:2], counts.total())
+        assert row.base_score == pytest.approx(expected[row.doc_id][2])
+
+
+def test_language_model_without_documents(spark):
+    assert language_model.score_documents(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
 def test_language_model_learns_what_follows_each_word(spark):
     ring = [f"w{n}" for n in range(200)] * 2  # made-up words that always follow each other in this order
     rows = [(i, " ".join(ring[i % 200 : i % 200 + 60])) for i in range(1000)]
@@ -183,10 +202,25 @@ def test_contamination_equals_brute_force(prose, data_root):
     assert {(row.doc_id, row.item_id) for row in found} == expected and expected
 
 
+def test_short_items_are_found_as_a_run_of_words(spark):
+    docs = spark.createDataFrame([(1, "So: what is it, then?"), (2, "what it is"), (3, None), (4, "it is so")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is it?"), (2, "is so"), (3, ""), (4, "then")], "item_id long, text string")
+    found = contamination.find_contamination(docs, items).collect()
+    assert {(row.doc_id, row.item_id, row.containment) for row in found} == {(1, 1, 1.0), (4, 2, 1.0), (1, 4, 1.0)}
+
+
+def test_line_dedup_minds_no_clashing_names(spark):
+    rows = [(1, "a line of text\nother", 5, 6), (2, "A line of text", 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Block int, N_lines int")
+    found = lines.drop_repeated_lines(docs, counts=True).orderBy("doc_id").collect()
+    assert [(row.text, row.Block, row.n_lines, row.n_dropped) for row in found] == [(rows[0][1], 5, 2, 0), ("", 7, 1, 1)]
+    assert lines.drop_repeated_lines(docs).columns == docs.columns
+
+
 def test_contamination_of_odd_and_empty_tables(odd_docs):
     items = odd_docs.select(F.col("doc_id").alias("item_id"), "text")
     pairs = contamination.find_contamination(odd_docs, items).collect()
-    assert {(row.doc_id, row.item_id) for row in pairs} == {(6, 6)}
+    assert {(row.doc_id, row.item_id) for row in pairs} == {(3, 3), (4, 4), (5, 5), (6, 6), (7, 7)}
     kept = contamination.remove_contaminated(odd_docs, items.limit(0))
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
@@ -301,3 +335,18 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 120)]
     found = components.components(spark.createDataFrame(edges, "x long, y long")).collect()
     assert {row.node: row.root for row in found} == {i: 0 for i in range(1, 31)} | {i: 100 for i in range(101, 120)}
+
+
+def test_pipeline_from_documents_to_tokens(spark, tmp_path):
+    """Made-up documents: a copy, a near copy, a benchmark passage, a text without letters and a null one go."""
+    draw = np.random.default_rng(5)
+    prose = [" ".join(f"word{n}" for n in draw.integers(0, 5000, 60)) for _ in range(12)]
+    item = "which of these seven answers is the right one"
+    texts = [*prose, prose[0], prose[1] + " and more", f"{prose[2][:200]} {item} indeed", "12 34 !", None]
+    rows = [(n, text, "en", "web", 0) for n, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    kept = set(found)
+    assert kept - {12} == set(range(12))  # an exact copy may stay as the one text that lost all its lines
+    assert all(found[n].decoded == texts[n] for n in range(12))
