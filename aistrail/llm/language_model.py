@@ -26,9 +26,9 @@ from aistrail.sources.tables import stored
 SMOOTHING = 0.1
 LEAST_COUNT, MOST_WORDS = 10, 200_000
 RARE, END = 0, 1
-SIZE, NOISE, BATCH, RATE = 16, 32, 1024, 0.1
+SIZE, NOISE, BATCH, RATE = 16, 32, 512, 0.1
 ROUNDS, MOST_PASSES, FEW_TOKENS, TASK_TOKENS = 4, 8, 4_000_000, 6_000_000
-SCORED_TOKENS, COUNTED_WORDS = 200_000, 300_000
+SCORED_TOKENS, COUNTED_WORDS = 500_000, 300_000
 SENT_ROWS = 4096
 
 
@@ -59,25 +59,32 @@ class WordModel:
     def predicted(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The vectors that two symbols lead to; their last column is 1, for the bias."""
         context = self.weights[self.context :]
-        vectors = context[first] * self.weights[-2] + context[second] * self.weights[-1]
+        vectors = context.take(first, axis=0) * self.weights[-2]
+        vectors += context.take(second, axis=0) * self.weights[-1]
         vectors[:, -1] = 1
         return vectors
 
     def learn(self, first: np.ndarray, second: np.ndarray, target: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """Go once over all places in random order; gives how much each row of ``weights`` was trained.
 
-        Training tells the symbol and the class that follow from noise drawn by frequency, and never sums over all.
+        Equal places are learned together, weighted by their number.  Training tells the symbol and the class that follow from noise drawn by frequency, and never sums over all.
         """
         rng = np.random.default_rng(seed)
         squares = np.ones_like(self.weights)
+        places = (first.astype(np.int64) * self.symbols + second) * self.symbols + target
+        places, times = np.unique(places, return_counts=True)
+        places, target = np.divmod(places, self.symbols)
+        first, second = np.divmod(places, self.symbols)
+        times = times.astype(np.float32)
 
         def descend(rows: np.ndarray, slopes: np.ndarray) -> None:
             order = np.argsort(rows, kind="stable")
-            rows = rows[order]
+            rows = rows.take(order)
             starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-            rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts)
-            squares[rows] += slopes**2
-            self.weights[rows] -= rate * slopes / np.sqrt(squares[rows])
+            rows, slopes = rows.take(starts), np.add.reduceat(slopes.take(order, axis=0), starts)
+            seen = squares.take(rows, axis=0) + slopes**2
+            squares[rows] = seen
+            self.weights[rows] = self.weights.take(rows, axis=0) - rate * slopes / np.sqrt(seen)
 
         levels = []
         for start, width, share in zip((0, self.symbols), (1, self.width), self.shares):
@@ -85,46 +92,55 @@ class WordModel:
         order = rng.permutation(len(target))
         for start in range(0, len(order), BATCH):
             at = order[start : start + BATCH]
-            left, right = first[at], second[at]
+            left, right, weight = first.take(at), second.take(at), times.take(at)
             vectors, back = self.predicted(left, right), 0
             changes = []
             for offset, width, by_share, expected in levels:
                 seen = target[at] // width
                 noise = np.searchsorted(by_share, rng.random(NOISE)).clip(max=len(by_share) - 1)
-                of_seen, of_noise = self.weights[offset + seen], self.weights[offset + noise]
-                miss = -1 / (1 + np.exp((vectors * of_seen).sum(axis=1) - expected[seen]))
-                false = 1 / (1 + np.exp(expected[noise] - vectors @ of_noise.T))
+                of_seen, of_noise = self.weights.take(offset + seen, axis=0), self.weights.take(offset + noise, axis=0)
+                miss = -weight / (1 + np.exp(np.einsum("ij,ij->i", vectors, of_seen) - expected[seen]))
+                false = weight[:, None] / (1 + np.exp(expected[noise] - vectors @ of_noise.T))
                 back = back + miss[:, None] * of_seen + false @ of_noise
                 changes.append((offset + np.concatenate((seen, noise)), np.concatenate((miss[:, None] * vectors, false.T @ vectors))))
             back[:, -1] = 0
             context = self.weights[self.context :]
-            places = np.stack(((back * context[left]).sum(axis=0), (back * context[right]).sum(axis=0)))
+            both = np.stack([np.einsum("ij,ij->j", back, context.take(side, axis=0)) for side in (left, right)])
             changes.append((self.context + np.concatenate((left, right)), np.concatenate((back * self.weights[-2], back * self.weights[-1]))))
-            changes.append((len(self.weights) - 2 + np.arange(2), places))
+            changes.append((len(self.weights) - 2 + np.arange(2), both))
             for rows, slopes in changes:
                 descend(rows, slopes)
         return squares.sum(axis=1) - squares.shape[1]
 
     def log_probabilities(self, first: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The natural log-probability of every target after its two symbols."""
-        found = np.zeros(len(target))
-        order = np.argsort(target // self.width, kind="stable")
-        ends = np.searchsorted(target[order] // self.width, np.arange(len(self.shares[1])), "right")
+        pairs, pair = np.unique(first.astype(np.int64) * self.symbols + second, return_inverse=True)
+        vectors, number = self.predicted(*np.divmod(pairs, self.symbols)), target // self.width
         classes = self.weights[self.symbols : self.context]
-        for number, (start, end) in enumerate(zip(np.concatenate(([0], ends[:-1])), ends)):
-            low = number * self.width
+        found = -log_totals(vectors, classes)[pair].astype(np.float64)
+        order = np.argsort(number, kind="stable")
+        ends = np.searchsorted(number[order], np.arange(len(classes) + 1))
+        for class_, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+            rows = order[start:end]
+            low = class_ * self.width
             members = self.weights[low : min(low + self.width, self.symbols)]
-            for at in range(start, end, 1024):
-                rows = order[at : min(at + 1024, end)]
-                vectors = self.predicted(first[rows], second[rows])
-                for table, chosen in ((classes, number), (members, target[rows] - low)):
-                    scores = vectors @ table.T
-                    scores -= scores.max(axis=1, keepdims=True)
-                    found[rows] += scores[np.arange(len(rows)), chosen]
-                    found[rows] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+            own = vectors.take(pair[rows], axis=0)
+            chosen = members.take(target[rows] - low, axis=0) + classes[class_]
+            found[rows] += np.einsum("ij,ij->i", own, chosen) - log_totals(own, members)
         return found
 
 
+def log_totals(vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For every vector the logarithm of the summed exponentials of its products with all rows of the table."""
+    found = np.zeros(len(vectors), np.float32)
+    for start in range(0, len(vectors), 512):
+        scores = vectors[start : start + 512] @ table.T
+        most = scores.max(axis=1)
+        scores -= most[:, None]
+        found[start : start + 512] = most + np.log(np.exp(scores, out=scores).sum(axis=1))
+    return found
+
+
 def steps_of(paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All places of texts given as symbols: the two symbols before, and the one there.  Each text ends with ``END``."""
     padded = np.concatenate([part for path in paths for part in ((END, END), path, (END,))]).astype(np.int32)
