@@ -67,7 +67,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def finished_outputs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders right below ``root`` that a Spark job has finished writing, in order."""
+    files, location = _file_system(spark, f"{root}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().getName() for status in files.globStatus(location) or [])
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote at a path from ``scratch_path``."""
+    """Remove a folder that the caller made itself in this run, at a new path such as those of ``scratch_path``."""
     files, location = _file_system(spark, path)
     files.delete(location, True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aistrail.config import scratch_path
 from aistrail.plans.positions import EAST_COAST
 from aistrail.schema import TYPED_FIELDS
-from aistrail.streaming import ingest
+from aistrail.streaming import ingest, latest
 
 
 def ingest_incremental(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -31,6 +31,15 @@ def ingest_archives_incremental(spark: SparkSession, tables_dir: str, output_dir
     return ingest.ingested_lines(spark, out).select("year_month", "path", "member", "line_no", "line")
 
 
+def latest_positions(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     checkpoint_dir: str | None = None) -> DataFrame:
+    """Take in every position file not yet taken in, and return each vessel's latest position so far."""
+    out = output_dir or scratch_path(spark, "latest_positions")
+    stream = ingest.position_stream(spark, tables_dir, glob="position_reports*.parquet")
+    latest.keep_latest(stream, out, checkpoint_dir or f"{out}_checkpoint").awaitTermination()
+    return latest.read_latest(spark, out)
+
+
 def archive_ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Archives taken in so far and their outcome; failed ones are listed with their error."""
     return spark.read.parquet(f"{output_dir.rstrip('/')}/report").select(
