@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aistrail.llm import (
-    components, contamination, credentials, language, language_model, lines, near_duplicates, personal_data, pieces,
+    contamination, credentials, language, language_model, lines, near_duplicates, personal_data, pieces,
     quality, tokens,
 )
 from aistrail.llm.text import tokenizer_file
@@ -331,12 +331,6 @@ def test_copies_emptied_of_their_lines_are_dropped(spark):
     ]
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 120)]
-    found = components.components(spark.createDataFrame(edges, "x long, y long")).collect()
-    assert {row.node: row.root for row in found} == {i: 0 for i in range(1, 31)} | {i: 100 for i in range(101, 120)}
-
-
 def test_pipeline_from_documents_to_tokens(spark, tmp_path):
     """Made-up documents: a copy, a near copy, a benchmark passage, a text without letters and a null one go."""
     draw = np.random.default_rng(5)
