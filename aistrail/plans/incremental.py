@@ -11,6 +11,11 @@ from aistrail.schema import TYPED_FIELDS
 from aistrail.streaming import ingest, latest
 
 
+def _arriving(tables_dir: str, name: str) -> str:
+    """Where files of a table arrive: beside ``<name>.parquet``, or in it when the table is a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
 def ingest_incremental(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        checkpoint_dir: str | None = None) -> DataFrame:
     """Take in every position file not yet taken in, and return the whole appended table."""
@@ -26,7 +31,7 @@ def ingest_archives_incremental(spark: SparkSession, tables_dir: str, output_dir
     """Extract every archive not yet taken in, and return all extracted lines so far."""
     out = output_dir or scratch_path(spark, "ingested_archives")
     ckpt = checkpoint_dir or f"{out}_checkpoint"
-    stream = ingest.archive_stream(spark, tables_dir, glob="archive_blobs*.parquet")
+    stream = ingest.archive_stream(spark, _arriving(tables_dir, "archive_blobs"))
     ingest.ingest_archives(stream, out, ckpt).awaitTermination()
     return ingest.ingested_lines(spark, out).select("year_month", "path", "member", "line_no", "line")
 

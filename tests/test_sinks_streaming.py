@@ -213,3 +213,12 @@ def test_incremental_archives_equal_batch_extraction(spark, data_root):
     streamed = incremental.ingest_archives_incremental(spark, tables)
     batch = archives.extract_archives(spark, tables, None, None)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_incremental_archives_take_in_a_table_of_several_files(spark, tmp_path):
+    from aistrail.plans import incremental
+
+    content = zstandard.ZstdCompressor().compress(b"h\n1\n")
+    rows = [(f"/o/202401/{n}.csv.zst", dt.datetime(2024, 1, 1), len(content), content) for n in range(4)]
+    spark.createDataFrame(rows, ingest.BLOB_SCHEMA).repartition(2).write.parquet(str(tmp_path / "archive_blobs.parquet"))
+    assert incremental.ingest_archives_incremental(spark, str(tmp_path)).count() == 8
