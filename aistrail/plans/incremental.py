@@ -21,7 +21,7 @@ def ingest_incremental(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Take in every position file not yet taken in, and return the whole appended table."""
     out = output_dir or scratch_path(spark, "ingested_positions")
     ckpt = checkpoint_dir or f"{out}_checkpoint"
-    stream = ingest.position_stream(spark, tables_dir, glob="position_reports*.parquet")
+    stream = ingest.position_stream(spark, _arriving(tables_dir, "position_reports"))
     ingest.ingest_positions(stream, EAST_COAST, out, ckpt).awaitTermination()
     return spark.read.parquet(out).select("source_file", "line_no", *TYPED_FIELDS)
 

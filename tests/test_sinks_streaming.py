@@ -222,3 +222,11 @@ def test_incremental_archives_take_in_a_table_of_several_files(spark, tmp_path):
     rows = [(f"/o/202401/{n}.csv.zst", dt.datetime(2024, 1, 1), len(content), content) for n in range(4)]
     spark.createDataFrame(rows, ingest.BLOB_SCHEMA).repartition(2).write.parquet(str(tmp_path / "archive_blobs.parquet"))
     assert incremental.ingest_archives_incremental(spark, str(tmp_path)).count() == 8
+
+
+def test_incremental_ingest_takes_in_a_table_of_several_files(spark, tmp_path):
+    from aistrail.plans import incremental
+
+    table = str(tmp_path / "position_reports.parquet")
+    raw_schema_rows(spark, "/m/202401/a.csv", 6).repartition(2).write.parquet(table)
+    assert incremental.ingest_incremental(spark, str(tmp_path)).count() == 6
