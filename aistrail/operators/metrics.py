@@ -59,12 +59,11 @@ def measure_track(x, y, t, keep, measures: Sequence[str]) -> dict:
         d = kernels.sync_distances(x, y, t)
         out["ased"] = float(np.nansum(d)) / n if n else 0.0
     qx, qy = x[keep], y[keep]
-    if need & {"frechet", "dtw_exact"} and kept < n:
-        costs = kernels.matching_costs(x, y, keep)
     if "frechet" in need:
-        out["frechet"] = 0.0 if kept == n else kernels.frechet(x, y, qx, qy, costs.max())
+        out["frechet"] = 0.0 if kept == n else kernels.frechet_to_kept(x, y, keep)
     if "dtw_exact" in need:
-        out["dtw_exact"] = 0.0 if kept == n else kernels.dtw_exact(x, y, qx, qy, np.cumsum(costs)[-1])
+        bound = 0.0 if kept == n else np.cumsum(kernels.matching_costs(x, y, keep))[-1]
+        out["dtw_exact"] = 0.0 if kept == n else kernels.dtw_exact(x, y, qx, qy, bound)
     if "dtw" in need:
         out["dtw"] = 0.0 if kept == n else kernels.dtw_fast(x, y, qx, qy, radius=1)
     return out

@@ -222,3 +222,20 @@ def test_a_known_path_changes_no_distance():
         costs = K.matching_costs(x, y, keep)
         assert K.frechet(x, y, x[keep], y[keep], costs.max()) == K.frechet(x, y, x[keep], y[keep])
         assert K.dtw_exact(x, y, x[keep], y[keep], np.cumsum(costs)[-1]) == K.dtw_exact(x, y, x[keep], y[keep])
+
+
+def test_frechet_to_kept_points_equals_the_full_sweep():
+    draw = np.random.default_rng(4)
+    for n in range(3, 120):
+        x, y = np.cumsum(draw.normal(size=(2, n)), axis=1)
+        x[draw.random(n) < 0.1] += 50 * (n % 3)  # made-up false positions, which cut the track into parts
+        keep = draw.random(n) < 0.6
+        keep[[0, -1]] = True
+        assert K.frechet_to_kept(x, y, keep) == K.frechet(x, y, x[keep], y[keep])
+
+
+def test_frechet_to_kept_points_measures_no_part_that_cannot_be_worst(monkeypatch):
+    x = np.arange(3000.0)
+    y = np.where(np.arange(3000) % 3 == 1, 0.3, 0.0)
+    monkeypatch.setattr(K, "frechet", None)  # a sweep over the whole track is not needed
+    assert K.frechet_to_kept(x, y, np.arange(3000) % 3 != 1) == np.sqrt(1 + 0.3 * 0.3)
