@@ -239,3 +239,13 @@ def test_frechet_to_kept_points_measures_no_part_that_cannot_be_worst(monkeypatc
     y = np.where(np.arange(3000) % 3 == 1, 0.3, 0.0)
     monkeypatch.setattr(K, "frechet", None)  # a sweep over the whole track is not needed
     assert K.frechet_to_kept(x, y, np.arange(3000) % 3 != 1) == np.sqrt(1 + 0.3 * 0.3)
+
+
+def test_fast_warping_holds_few_bytes_a_point():
+    import tracemalloc
+
+    x, y = np.cumsum(np.random.default_rng(6).normal(size=(2, 20_000)), axis=1)
+    tracemalloc.start()
+    K.dtw_fast(x, y, x[::2], y[::2])
+    assert tracemalloc.get_traced_memory()[1] < 450 * len(x)
+    tracemalloc.stop()
