@@ -9,7 +9,7 @@ expressions in ``aistrail.operators.tracks``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,8 @@ from pyspark.sql import types as T
 from aistrail.operators import kernels
 from aistrail.operators.simplify import (
     DEFAULT_THRESHOLD,
-    gather_track,
-    key_columns,
-    mask_for,
+    map_tracks,
+    masks_for,
     track_arrays,
     validate,
 )
@@ -113,27 +112,23 @@ def score_tracks(
 
     needed = list(dict.fromkeys([*order, "ts", "lon", "lat", *(["vessel_type"] if "ship_type" in measures else [])]))
 
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = gather_track(batches, needed, order)
-        x, y, t = track_arrays(table)
-        rows = []
-        vw = [th for alg, th in combos if alg == "vw"]
-        vw_masks = dict(zip(vw, kernels.visvalingam_whyatt_multi(x, y, vw))) if len(vw) > 1 else {}
-        for alg, th in combos:
-            keep = vw_masks[th] if alg == "vw" and vw_masks else mask_for(alg, x, y, t, th)
-            values = measure_track(x, y, t, keep, measures)
-            if "ship_type" in measures:
-                values["ship_type"] = table.column("vessel_type")[0].as_py()
-            values["algorithm"] = alg
-            values["threshold"] = th
-            rows.append(values)
-        out = key_columns(key, keys, len(rows))
+    def run(rows: pa.Table, starts: np.ndarray) -> pa.Table:
+        x, y, t = track_arrays(rows)
+        masks = masks_for(combos, x, y, t, starts)
+        scores = []
+        for first, end in zip(starts.tolist(), [*starts[1:].tolist(), len(x)]):
+            part = slice(first, end)
+            scores += [measure_track(x[part], y[part], t[part], keep[part], measures) for keep in masks]
+        out = rows.select(keys).take(np.repeat(starts, len(combos)))
         if labelled:
-            out["algorithm"] = pa.array([r["algorithm"] for r in rows], type=pa.string())
-            out["threshold"] = pa.array([r["threshold"] for r in rows], type=pa.float64())
+            out = out.append_column("algorithm", pa.array([a for a, _ in combos] * len(starts), type=pa.string()))
+            out = out.append_column("threshold", pa.array([th for _, th in combos] * len(starts), type=pa.float64()))
         for m in measures:
-            typ = pa.int64() if m in ("n", "kept") else pa.string() if m == "ship_type" else pa.float64()
-            out[m] = pa.array([r[m] for r in rows], type=typ)
-        yield pa.RecordBatch.from_pydict(out)
-
-    return points.select(*keys, *needed).groupBy(*keys).applyInArrow(run, schema)
+            if m == "ship_type":
+                values = rows.column("vessel_type").take(np.repeat(starts, len(combos)))
+            else:
+                values = pa.array([s[m] for s in scores], type=pa.int64() if m in ("n", "kept") else pa.float64())
+            out = out.append_column(m, values)
+        return out
+
+    return map_tracks(points.select(*keys, *needed), run, schema, keys, order)

@@ -249,3 +249,33 @@ def test_fast_warping_holds_few_bytes_a_point():
     K.dtw_fast(x, y, x[::2], y[::2])
     assert tracemalloc.get_traced_memory()[1] < 450 * len(x)
     tracemalloc.stop()
+
+
+def test_many_tracks_are_handed_over_whole_and_together():
+    import pyarrow as pa
+
+    from aistrail.operators.simplify import track_starts, whole_tracks
+
+    vessels = [1, 1, 2, 3, 3, 3, 3, None, None, 4]
+    rows = pa.table({"mmsi": vessels, "line_no": list(range(10))})
+    for size in (1, 2, 3, 5, 10):
+        tables = list(whole_tracks(iter(rows.to_batches(max_chunksize=size)), ["mmsi"]))
+        assert pa.concat_tables(tables) == rows
+        assert sum(len(track_starts(t, ["mmsi"])) for t in tables) == 5
+    assert len(tables) == 2  # nine rows of four tracks, and the last track
+
+
+def test_masks_of_many_tracks_equal_those_of_each():
+    from aistrail.operators.simplify import masks_for
+
+    rng = np.random.default_rng(5)
+    lengths = [1, 2, 3, 40, 1, 200]
+    starts = np.cumsum([0, *lengths[:-1]])
+    x, y = rng.normal(size=(2, sum(lengths))).round(2)
+    t = np.arange(sum(lengths)) // 2 * 1.0
+    combos = [(a, th) for a in ("vw", "rdp", "tdtr") for th in (0.01, 0.5)]
+    together = masks_for(combos, x, y, t, starts)
+    for first, n in zip(starts, lengths):
+        part = slice(first, first + n)
+        alone = masks_for(combos, x[part], y[part], t[part], np.array([0]))
+        assert [list(m[part]) for m in together] == [list(m) for m in alone]
