@@ -11,6 +11,7 @@ with its ids, lengths, control and data bytes), ``parts`` (how many tokens come
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ BLOCK_TOKENS = 1_000_000
 # White space in byte-level vocabularies' sense (the Unicode property); no token reaches across the start of a run of it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# A piece of common Latin letters, perhaps with one mark after them, is split no further before its parts are merged.
-PLAIN_PIECE = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# A line break, common Latin letters and the ASCII marks after them are each split no further before they are merged.
+PLAIN_PIECE = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 MOST_PIECES = 300_000
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # of four numbers, for every control byte
 
@@ -58,24 +59,34 @@ def id_width(vocabulary: bytes) -> str:
 
 
 class PieceIds(dict):
-    """The ids of each distinct piece as bytes, encoded when first met; starts anew when it holds too many."""
+    """The ids of each distinct piece as bytes, encoded when first met.
+
+    When it holds too many, it starts anew, but keeps those held until then as ``before``, so that pieces in use are not
+    encoded again.
+    """
 
     def __init__(self, vocabulary: bytes, width: str):
         super().__init__()
-        self.tokenizer, self.width, self.letters = load_tokenizer(vocabulary), width, byte_letters()
+        self.tokenizer, self.type, self.letters = load_tokenizer(vocabulary), np.dtype(width).char, byte_letters()
+        self.merge, self.before = self.tokenizer.model.tokenize, {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MOST_PIECES:
+            self.before = dict(self)
             self.clear()
-        if plain := PLAIN_PIECE.fullmatch(piece):
-            merge = self.tokenizer.model.tokenize
-            words = (part.encode().decode("latin-1").translate(self.letters) for part in plain.groups() if part)
-            ids = [token.id for word in words for token in merge(word)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, self.width).tobytes()
+        self[piece] = found = self.before.get(piece) or self.encoded(piece)
         return found
 
+    def encoded(self, piece: str) -> bytes:
+        if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":  # the most common kind
+            return array(self.type, [token.id for token in self.merge(self.letters[32] + piece[1:])]).tobytes()
+        if not (plain := PLAIN_PIECE.fullmatch(piece)):
+            return array(self.type, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        line, word, marks = plain.groups()
+        ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.letters))]
+        found = array(self.type, ids).tobytes()
+        return self[line] + found + self[marks] if line or marks else found
+
 
 def encode_documents(docs: DataFrame, vocabulary: bytes, end_id: int, width: str) -> DataFrame:
     """``doc_id`` and ``tokens``, the ids of the text and the end id, each as a number of this width."""

@@ -29,13 +29,24 @@ def test_pieces_encode_like_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(token_files, "MOST_PIECES", 100)
     tokenizer, draw = load_tokenizer(vocabulary), random.Random(3)
     ids = token_files.PieceIds(vocabulary, "<u4")
-    parts = ["Größe", " word", ", ", *"ab1'!. \n\t\r", "\xa0", "　", "\x1c", "\x85", "​", "é", "漢", "<|endoftext|>", "'s", "  "]
+    parts = ["Größe", " word", ", ", *"ab1'!. \n\t\r", "\xa0", "　", "\x1c", "\x85", "​", "é", "漢", "<|endoftext|>", "'s", "  ", "\nWord", "%%%", ".'", "$!"]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
         found = b"".join(ids[piece] for piece in token_files.PIECE.findall(text))
         assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_known_parts_are_not_encoded_again(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_PIECES", 4)
+    ids = token_files.PieceIds(vocabulary, "<u4")
+    expected = ids.tokenizer.encode("\nWord%%% 12", add_special_tokens=False).ids
+    for piece in ("\n", "%%%", " 12", " é1"):
+        ids[piece]
+    ids.tokenizer = None  # all but merging letters would fail from here on
+    found = ids["\nWord%%%"] + ids[" 12"]
+    assert np.frombuffer(found, "<u4").tolist() == expected
+
+
 def test_documents_come_back_in_order(spark, vocabulary, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 50)
     texts = {7: "one two", 3: None, 5: "", 1: "word " * 200, 9: "é 漢字 <|endoftext|>", 4: "one two"}
