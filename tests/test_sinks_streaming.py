@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import zstandard
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aistrail.operators.bbox import BBox
@@ -26,6 +27,23 @@ def test_partitioned_rewrite_replaces_only_requested(spark, tmp_path):
     assert back == [("202401", 9)]
 
 
+def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    name, save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+    before = spark.conf.get(name)
+
+    def noted(writer, *args):
+        seen.append(int(spark.conf.get(name)))
+        return save(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    months = [(f"{year}{month:02}", month) for year in range(2020, 2024) for month in range(1, 13)]
+    root = str(tmp_path / "t")
+    write_partitioned(months_frame(spark, months).coalesce(1), root, ["year_month"])
+    assert 1 < seen[0] < len(months) and spark.conf.get(name) == before
+    found = spark.read.parquet(root).selectExpr("cast(year_month as string)", "v").collect()
+    assert sorted(map(tuple, found)) == months
+
+
 def test_partitioned_rewrite_leaves_other_months(spark, tmp_path):
     root = str(tmp_path / "t")
     write_partitioned(months_frame(spark, [("202401", 1), ("202402", 3)]), root, ["year_month"])
