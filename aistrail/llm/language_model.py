@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aistrail.llm.text import documents
+from aistrail.llm.text import documents, small_batches
 from aistrail.sources.tables import stored
 
 SMOOTHING = 0.1
@@ -71,11 +71,15 @@ class WordModel:
         """
         rng = np.random.default_rng(seed)
         squares = np.ones_like(self.weights)
-        places = (first.astype(np.int64) * self.symbols + second) * self.symbols + target
-        places, times = np.unique(places, return_counts=True)
-        places, target = np.divmod(places, self.symbols)
-        first, second = np.divmod(places, self.symbols)
-        times = times.astype(np.float32)
+        places = first.astype(np.int64)  # one number a place, since separate ones for all of them take much memory
+        for symbols in (second, target):
+            places *= self.symbols
+            places += symbols
+        places.sort()
+        starts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+        times = np.diff(starts, append=len(places)).astype(np.float32)
+        places = places[starts]
+        del starts
 
         def descend(rows: np.ndarray, slopes: np.ndarray) -> None:
             order = np.argsort(rows, kind="stable")
@@ -89,14 +93,16 @@ class WordModel:
         levels = []
         for start, width, share in zip((0, self.symbols), (1, self.width), self.shares):
             levels.append((start, width, np.cumsum(share), np.log(NOISE * share).astype(np.float32)))
-        order = rng.permutation(len(target))
+        order = rng.permutation(len(places))
         for start in range(0, len(order), BATCH):
             at = order[start : start + BATCH]
-            left, right, weight = first.take(at), second.take(at), times.take(at)
+            pairs, target = np.divmod(places.take(at), self.symbols)
+            left, right = np.divmod(pairs, self.symbols)
+            weight = times.take(at)
             vectors, back = self.predicted(left, right), 0
             changes = []
             for offset, width, by_share, expected in levels:
-                seen = target[at] // width
+                seen = target // width
                 noise = np.searchsorted(by_share, rng.random(NOISE)).clip(max=len(by_share) - 1)
                 of_seen, of_noise = self.weights.take(offset + seen, axis=0), self.weights.take(offset + noise, axis=0)
                 miss = -weight / (1 + np.exp(np.einsum("ij,ij->i", vectors, of_seen) - expected[seen]))
@@ -108,8 +114,7 @@ class WordModel:
             both = np.stack([np.einsum("ij,ij->j", back, context.take(side, axis=0)) for side in (left, right)])
             changes.append((self.context + np.concatenate((left, right)), np.concatenate((back * self.weights[-2], back * self.weights[-1]))))
             changes.append((len(self.weights) - 2 + np.arange(2), both))
-            for rows, slopes in changes:
-                descend(rows, slopes)
+            descend(*map(np.concatenate, zip(*changes)))  # no two of these changes share a row
         return squares.sum(axis=1) - squares.shape[1]
 
     def log_probabilities(self, first: np.ndarray, second: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -144,11 +149,11 @@ def log_totals(vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
 def steps_of(paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All places of texts given as symbols: the two symbols before, and the one there.  Each text ends with ``END``."""
     padded = np.concatenate([part for path in paths for part in ((END, END), path, (END,))]).astype(np.int32)
-    ends = np.cumsum([len(path) + 3 for path in paths])
+    starts = np.cumsum([0] + [len(path) + 3 for path in paths[:-1]])
     inside = np.ones(len(padded), bool)
-    inside[np.concatenate(([0], ends[:-1]))] = inside[np.concatenate(([0], ends[:-1])) + 1] = False
-    at = np.flatnonzero(inside)
-    return padded[at - 2], padded[at - 1], padded[at]
+    inside[starts] = inside[starts + 1] = False
+    inside = inside[2:]
+    return padded[:-2][inside], padded[1:-1][inside], padded[2:][inside]
 
 
 def train_word_model(texts: DataFrame, vocabulary: list[bytes], counts: np.ndarray) -> WordModel:
@@ -301,6 +306,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     in training, ``train_tokens`` all training tokens.  With nothing to train on, every token is unknown.  A very long
     text is scored as a whole.  Repeated rows count as often as they occur; other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     training = docs.where(~held_out())
     counts = stored(word_counts(training), "word-counts")
     least, often = frequent_words(counts)

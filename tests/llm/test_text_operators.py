@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -157,6 +158,16 @@ def test_language_model_is_normalised_and_beats_word_counts(prose, odd_docs):
     assert rows[0].n_tokens == rows[1].n_tokens == 1
 
 
+def test_learning_takes_little_memory_a_place():
+    model = language_model.WordModel(np.ones(500))
+    places = np.random.default_rng(1).integers(0, 500, (3, 300_000)).astype(np.int32)
+    tracemalloc.start()
+    model.learn(*places, rate=0.1, seed=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 36 * places.shape[1]
+
+
 def test_base_scores_equal_plain_counting(spark, prose, monkeypatch):
     monkeypatch.setattr(language_model, "MOST_WORDS", 50)
     monkeypatch.setattr(language_model, "COUNTED_WORDS", 1000)
