@@ -32,7 +32,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # A line break, common Latin letters and the ASCII marks after them are each split no further before they are merged.
 PLAIN_PIECE = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-MOST_PIECES = 300_000
+MOST_PIECES = 600_000  # about 100 MB
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # of four numbers, for every control byte
 
 
@@ -83,8 +83,9 @@ class PieceIds(dict):
         if not (plain := PLAIN_PIECE.fullmatch(piece)):
             return array(self.type, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         line, word, marks = plain.groups()
-        ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.letters))]
-        found = array(self.type, ids).tobytes()
+        if not (found := self.get(word)):  # often met without marks before
+            ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.letters))]
+            found = array(self.type, ids).tobytes()
         return self[line] + found + self[marks] if line or marks else found
 
 

@@ -47,6 +47,14 @@ def test_known_parts_are_not_encoded_again(vocabulary, monkeypatch):
     assert np.frombuffer(found, "<u4").tolist() == expected
 
 
+def test_known_words_are_not_merged_again_with_marks(vocabulary):
+    ids = token_files.PieceIds(vocabulary, "<u4")
+    expected = ids.tokenizer.encode(" größer,", add_special_tokens=False).ids
+    ids[" größer"], ids[","]
+    ids.merge = None  # merging letters would fail from here on
+    assert np.frombuffer(ids[" größer,"], "<u4").tolist() == expected
+
+
 def test_documents_come_back_in_order(spark, vocabulary, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 50)
     texts = {7: "one two", 3: None, 5: "", 1: "word " * 200, 9: "é 漢字 <|endoftext|>", 4: "one two"}
