@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aistrail.config import brief_shuffles
 from aistrail.llm.text import documents, small_batches
 from aistrail.sources.tables import stored
 
@@ -37,6 +39,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def path_of(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """The symbols of a text's words."""
+    return np.fromiter(map(numbers.get, words, repeat(RARE)), np.int32, len(words))
+
+
 class WordModel:
     """Vectors of all symbols, which are numbered by falling count after ``RARE`` and ``END``.
 
@@ -123,26 +130,34 @@ class WordModel:
         vectors, number = self.predicted(*np.divmod(pairs, self.symbols)), target // self.width
         classes = self.weights[self.symbols : self.context]
         found = -log_totals(vectors, classes)[pair].astype(np.float64)
-        order = np.argsort(number, kind="stable")
+        order = np.argsort(number.astype(np.int64) * len(pairs) + pair)  # by class, then by what comes before
         ends = np.searchsorted(number[order], np.arange(len(classes) + 1))
         for class_, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
             rows = order[start:end]
             low = class_ * self.width
             members = self.weights[low : min(low + self.width, self.symbols)]
-            own = vectors.take(pair[rows], axis=0)
+            before = pair[rows]
+            new = np.diff(before, prepend=-1) != 0  # places after the same two symbols share their total
+            totals = log_totals(vectors.take(before[new], axis=0), members)[np.cumsum(new) - 1]
             chosen = members.take(target[rows] - low, axis=0) + classes[class_]
-            found[rows] += np.einsum("ij,ij->i", own, chosen) - log_totals(own, members)
+            found[rows] += np.einsum("ij,ij->i", vectors.take(before, axis=0), chosen) - totals
         return found
 
 
 def log_totals(vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
     """For every vector the logarithm of the summed exponentials of its products with all rows of the table."""
     found = np.zeros(len(vectors), np.float32)
-    for start in range(0, len(vectors), 512):
-        scores = vectors[start : start + 512] @ table.T
-        most = scores.max(axis=1)
-        scores -= most[:, None]
-        found[start : start + 512] = most + np.log(np.exp(scores, out=scores).sum(axis=1))
+    columns, ones = np.ascontiguousarray(table.T), np.ones(len(table), np.float32)
+    for start in range(0, len(vectors), 128):
+        part = slice(start, start + 128)
+        scores = vectors[part] @ columns
+        with np.errstate(over="ignore"):
+            totals = np.exp(scores) @ ones
+        most = 0.0
+        if not (totals.min() > 1e-20 and totals.max() < 1e30):  # too small or large to be exact: take out the largest first
+            most = scores.max(axis=1)
+            totals = np.exp(scores - most[:, None]) @ ones
+        found[part] = most + np.log(totals)
     return found
 
 
@@ -182,7 +197,7 @@ def train_word_model(texts: DataFrame, vocabulary: list[bytes], counts: np.ndarr
 
             for batch in batches:
                 for text in batch.column(0):
-                    own.append(np.array([numbers.get(word, RARE) for word in words_of(text.as_py())], np.int32))
+                    own.append(path_of(words_of(text.as_py()), numbers))
                     size += len(own[-1])
                     if size > TASK_TOKENS:
                         flush()
@@ -207,9 +222,10 @@ def train_word_model(texts: DataFrame, vocabulary: list[bytes], counts: np.ndarr
 
         part = texts.where(F.pmod(F.xxhash64("doc_id") + round_, F.lit(rounds)) < passes).select("text")
         changes = part.coalesce(tasks).mapInArrow(learn, "start long, change binary, trained binary")
-        for row in changes.groupBy("start").applyInArrow(add, "start long, change binary").toLocalIterator():
-            change = np.frombuffer(row["change"], np.float16).reshape(-1, SIZE + 1)
-            model.weights[row["start"] : row["start"] + len(change)] += change
+        means = changes.groupBy("start").applyInArrow(add, "start long, change binary").toArrow()  # no larger than the model
+        for start, mean in zip(means["start"].to_pylist(), means["change"]):
+            change = np.frombuffer(mean.as_buffer(), np.float16).reshape(-1, SIZE + 1)
+            model.weights[start : start + len(change)] += change
     return model
 
 
@@ -261,7 +277,6 @@ def partly_scored(docs: DataFrame, model: WordModel, often: pa.Table) -> DataFra
     seen_of = np.concatenate(([0.0, 0.0], np.log10(often["total"].to_numpy() + SMOOTHING)))
     schema = "doc_id {}, held_out boolean, words long, frequent long, steps double, seen double, rare array<struct<word: binary, uses: long>>"
     names = ["doc_id", "held_out", "words", "frequent", "steps", "seen", "rare"]
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("uses", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = {word: number for number, word in enumerate(vocabulary, END + 1)}
@@ -272,21 +287,25 @@ def partly_scored(docs: DataFrame, model: WordModel, often: pa.Table) -> DataFra
             steps = model.log_probabilities(*steps_of(paths)) / np.log(10)
             by_text = np.add.reduceat(steps, np.cumsum([0] + [len(path) + 1 for path in paths[:-1]]))
             rows = [
-                (doc_id, held, len(path), int((path != RARE).sum()), float(score), float(seen_of[path].sum()),
-                 [{"word": word, "uses": uses} for word, uses in rare.items()])
-                for (doc_id, held, path, rare), score in zip(waiting, by_text)
+                (doc_id, held, len(path), int((path != RARE).sum()), float(score), float(seen_of[path].sum()))
+                for (doc_id, held, path, _), score in zip(waiting, by_text)
             ]
+            rare = [words for *_, words in waiting]
             waiting.clear()
-            columns = [pa.array(column) for column in list(zip(*rows))[:-1]]
+            columns = [pa.array(column) for column in zip(*rows)]
             columns[0] = columns[0].cast(id_type)
-            return pa.RecordBatch.from_arrays([*columns, pa.array([row[-1] for row in rows], rare_type)], names=names)
+            words = pa.array([word for words in rare for word in words], pa.binary())
+            uses = pa.array([uses for words in rare for uses in words.values()], pa.int64())
+            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+            rare_words = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([words, uses], names=["word", "uses"]))
+            return pa.RecordBatch.from_arrays([*columns, rare_words], names=names)
 
         size = 0
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc_id, held, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = words_of(text)
-                path = np.array([numbers.get(word, RARE) for word in words], np.int32)
+                path = path_of(words, numbers)
                 waiting.append((doc_id, held, path, Counter(words[at] for at in np.flatnonzero(path == RARE))))
                 size += len(words) + 1
                 if size > SCORED_TOKENS:
@@ -308,14 +327,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     training = docs.where(~held_out())
-    counts = stored(word_counts(training), "word-counts")
-    least, often = frequent_words(counts)
-    rare = counts.where(F.col("total") < least)
-    rare_words, rare_tokens = rare.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
-    ends = training.count()
-    symbol_counts = np.concatenate(([rare_tokens, ends], often["total"].to_numpy()))
-    tokens = int(symbol_counts.sum())
-    model = train_word_model(training, often["word"].to_pylist(), symbol_counts)
+    with brief_shuffles(docs.sparkSession):
+        counts = stored(word_counts(training), "word-counts")
+        least, often = frequent_words(counts)
+        rare = counts.where(F.col("total") < least)
+        rare_words, rare_tokens = rare.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
+        ends = training.count()
+        symbol_counts = np.concatenate(([rare_tokens, ends], often["total"].to_numpy()))
+        tokens = int(symbol_counts.sum())
+        model = train_word_model(training, often["word"].to_pylist(), symbol_counts)
     base_rest = float(np.log10(tokens + SMOOTHING * (rare_words + len(often) + (ends > 0) + 1)))
     rare_rest = float(np.log10(rare_tokens + SMOOTHING * (rare_words + 1)))
     end_seen = float(np.log10(ends + SMOOTHING))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from aistrail.config import brief_shuffles
 from aistrail.llm import (
     contamination, credentials, language, language_model, lines, near_duplicates, personal_data, pieces,
     quality, tokens,
@@ -168,6 +169,22 @@ def test_learning_takes_little_memory_a_place():
     assert peak < 36 * places.shape[1]
 
 
+def test_log_totals_of_any_size():
+    draw = np.random.default_rng(4)
+    for scale in (0.1, 5, 100):
+        vectors, table = draw.normal(0, scale, (300, 17)).astype(np.float32), draw.normal(0, 1, (40, 17)).astype(np.float32)
+        expected = np.logaddexp.reduce(vectors.astype(float) @ table.T.astype(float), axis=1)
+        assert np.allclose(language_model.log_totals(vectors, table), expected, rtol=1e-5, atol=1e-4)
+
+
+def test_shuffle_files_go_only_inside_the_block(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    with brief_shuffles(spark):
+        assert spark.conf.get(key) == "true"
+    assert spark.conf.get(key) == before
+
+
 def test_base_scores_equal_plain_counting(spark, prose, monkeypatch):
     monkeypatch.setattr(language_model, "MOST_WORDS", 50)
     monkeypatch.setattr(language_model, "COUNTED_WORDS", 1000)
